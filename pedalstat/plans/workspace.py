@@ -1,0 +1,34 @@
+"""Shared work folders for written intermediate tables and job state.
+
+Jobs that cut lineage, save progress or keep streaming state write under the
+folder named by ``spark.checkpoint.dir``, which on a cluster must be shared
+storage visible to every executor. Only a local-mode session without that
+setting gets a fresh temporary folder, registered as its checkpoint folder.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder; set one only for a local session without it."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+    root = tempfile.mkdtemp(prefix="pedalstat-")
+    spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def fresh_dir(spark: SparkSession, name: str) -> str:
+    """A new, unused folder under the checkpoint root for one run of a job."""
+    return f"{checkpoint_root(spark)}/pedalstat/{name}-{uuid.uuid4().hex}"
