@@ -29,9 +29,9 @@ def arrivals(trips: DataFrame) -> DataFrame:
     return trips.select("user_day_code", "dest_station")
 
 
-def _sides() -> Column:
-    # Each trip counts once as a departure from its origin and once as an
-    # arrival at its destination.
+def station_sides() -> Column:
+    """Array of the two station visits of a trip: a departure at its origin and
+    an arrival at its destination, as (station, dep, arr)."""
     return F.array(
         F.struct(F.col("origin_station").alias("station"), F.lit(1).alias("dep"), F.lit(0).alias("arr")),
         F.struct(F.col("dest_station").alias("station"), F.lit(0).alias("dep"), F.lit(1).alias("arr")),
@@ -40,7 +40,7 @@ def _sides() -> Column:
 
 def station_trip_counts(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Departures, arrivals and net inflow per station, in one aggregation."""
-    sides = trips.select(*by, F.inline(_sides()))
+    sides = trips.select(*by, F.inline(station_sides()))
     counts = sides.groupBy(*by, "station").agg(
         F.sum("dep").cast("bigint").alias("n_departures"),
         F.sum("arr").cast("bigint").alias("n_arrivals"),
