@@ -17,8 +17,10 @@ from pedalstat.functions.columns import (
     previous_period,
     same_station,
     to_minutes,
+    utc_date,
     utc_hour,
     utc_period,
+    utc_weekday,
 )
 
 __all__ = [
@@ -38,6 +40,8 @@ __all__ = [
     "previous_period",
     "same_station",
     "to_minutes",
+    "utc_date",
     "utc_hour",
     "utc_period",
+    "utc_weekday",
 ]

@@ -115,10 +115,20 @@ def all_same(values: str | Column) -> Column:
 
 def utc_period(ts: str | Column) -> Column:
     """``yyyymm`` of an instant in UTC, independent of the session time zone."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+    day = utc_date(ts)
     return (F.year(day) * 100 + F.month(day)).cast("int")
 
 
+def utc_date(ts: str | Column) -> Column:
+    """Calendar date of an instant in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
+def utc_weekday(ts: str | Column) -> Column:
+    """Day of week of an instant in UTC, Monday 0 to Sunday 6 (1970-01-01 was a Thursday)."""
+    return F.pmod(F.floor(F.unix_seconds(_col(ts)) / 86400) + 3, F.lit(7)).cast("int")
+
+
 def utc_hour(ts: str | Column) -> Column:
     """Hour of day (0 to 23) of an instant in UTC."""
     return F.pmod(F.floor(F.unix_seconds(_col(ts)) / 3600), F.lit(24)).cast("int")

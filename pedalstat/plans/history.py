@@ -62,7 +62,7 @@ def resumable_year_report(
     trips: DataFrame,
     state_dir: str,
     k: int = 5,
-    months_per_job: int = 1,
+    months_per_job: int = 3,
     stop_after: int | None = None,
     on_written: Callable[[list[int]], None] | None = None,
 ) -> DataFrame:
