@@ -166,6 +166,6 @@ def yearly_files_report(
     """
     trips = ingest_usage_strict(spark, data_dir, files)
     out_dir = out_dir or fresh_dir(spark, "year-report")
-    reports.year_report(trips, k).write.mode("overwrite").partitionBy("period").parquet(out_dir)
+    reports.year_report(trips, k).write.mode("errorifexists").partitionBy("period").parquet(out_dir)
     cols = ["period", "month_label", "section", "metric", "age_range", "rank", "station", "value"]
     return spark.read.parquet(out_dir).select(*cols)

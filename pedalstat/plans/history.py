@@ -29,8 +29,8 @@ def merge_delivered_periods(history: DataFrame, delivered: DataFrame) -> DataFra
 
 
 def write_history(trips: DataFrame, path: str) -> None:
-    """Write a full trip history, partitioned by period."""
-    trips.select(*TRIP_COLUMNS).write.mode("overwrite").partitionBy("period").parquet(path)
+    """Write a new trip history, partitioned by period (the folder must not exist)."""
+    trips.select(*TRIP_COLUMNS).write.mode("errorifexists").partitionBy("period").parquet(path)
 
 
 def upsert_periods(delivered: DataFrame, path: str) -> None:

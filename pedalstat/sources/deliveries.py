@@ -254,7 +254,7 @@ def write_ingest(parsed: DataFrame, out_dir: str) -> None:
         "reason",
         outcome.alias("outcome"),
     )
-    staged.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    staged.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
 
 
 def read_ingested_trips(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -295,7 +295,7 @@ def ingest_strict(
     names = sorted(set(file_names))
     chosen = lines.where(F.col("file_name").isin(names))
     parsed = parse_decoded(decode_usage_lines(chosen, files))
-    parsed.select(*PARSED_COLUMNS, "reason").write.mode("overwrite").parquet(staging_dir)
+    parsed.select(*PARSED_COLUMNS, "reason").write.mode("errorifexists").parquet(staging_dir)
     staged = spark.read.parquet(staging_dir)
     first_bad = staged.where(~F.col("valid")).select("file_name", "line_no", "reason").limit(1).collect()
     if first_bad:
