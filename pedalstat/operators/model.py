@@ -66,19 +66,19 @@ def predict_duration(features: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_minutes`` from the finest matching cell of a fitted model."""
     cells = _with_cells(features).withColumn("round_trip", F.col("round_trip").cast("string"))
     out = cells
-    for level, keys in enumerate(CELL_LEVELS):
+    keyed = [(level, keys) for level, keys in enumerate(CELL_LEVELS) if keys]
+    for level, keys in keyed:
         table = model.where(F.col("level") == level).select(
             *[F.col(c).alias(f"_k{level}_{c}") for c in keys], F.col("median_minutes").alias(f"_m{level}")
         )
-        if keys:
-            cond = None
-            for c in keys:
-                eq = F.col(c).eqNullSafe(F.col(f"_k{level}_{c}"))
-                cond = eq if cond is None else cond & eq
-            out = out.join(table, cond, "left")
-        else:
-            out = out.join(table, how="left")
-    prediction = F.coalesce(*[F.col(f"_m{level}") for level in range(len(CELL_LEVELS))])
+        cond = None
+        for c in keys:
+            eq = F.col(c).eqNullSafe(F.col(f"_k{level}_{c}"))
+            cond = eq if cond is None else cond & eq
+        out = out.join(table, cond, "left")
+    # The coarsest level is a single value: a scalar subquery, not a join.
+    overall = model.where(F.col("level") == len(CELL_LEVELS) - 1).select("median_minutes").scalar()
+    prediction = F.coalesce(*[F.col(f"_m{level}") for level, _ in keyed], overall)
     return out.select(*features.columns, prediction.alias("predicted_minutes"))
 
 
