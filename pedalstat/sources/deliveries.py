@@ -96,12 +96,16 @@ def decode_usage_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _json_type(doc: Column, key: str) -> Column:
-    return F.schema_of_variant(F.variant_get(doc, f"$[0].{key}", "variant"))
+def _value(key: str) -> Column:
+    return F.variant_get(F.col("_doc"), f"$[0].{key}", "variant")
 
 
-def _typed(doc: Column, key: str, sql_type: str) -> Column:
-    return F.try_variant_get(doc, f"$[0].{key}", sql_type)
+def _typed(key: str, sql_type: str) -> Column:
+    return F.try_variant_get(F.col("_doc"), f"$[0].{key}", sql_type)
+
+
+# Keys whose JSON type decides validity or extraction.
+_TYPED_KEYS = REQUIRED_KEYS[1:] + ["idunplug_base", "idplug_base", "zip_code", "unplug_hourTime"]
 
 
 def parse_decoded(decoded: DataFrame) -> DataFrame:
@@ -109,48 +113,55 @@ def parse_decoded(decoded: DataFrame) -> DataFrame:
 
     A line is valid when it is exactly one JSON object holding the seven
     required keys, ``user_day_code`` a string or null and the five integer
-    fields JSON integers or null. The text is parsed once, wrapped in ``[ ]``
-    so that trailing content (a second object, garbage) is rejected by the
-    parser itself. Adds ``reason`` (null for valid lines) and ``valid``.
+    fields JSON integers or null. The text is parsed once into a variant,
+    wrapped in ``[ ]`` so that trailing content (a second object, garbage)
+    is rejected by the parser itself; the JSON type of each key is then read
+    once, and validity and fields are derived from those columns. Adds
+    ``reason`` (null for valid lines) and ``valid``.
     """
     text = F.col("text")
-    doc = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    single_object = (
-        doc.isNotNull()
-        & F.variant_get(doc, "$[1]", "variant").isNull()
-        & F.ltrim(text).startswith("{")
+    parsed = decoded.select(
+        *decoded.columns,
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_doc"),
+    )
+    typed = parsed.select(
+        *decoded.columns,
+        "_doc",
+        (F.col("_doc").isNotNull() & F.variant_get(F.col("_doc"), "$[1]", "variant").isNull()
+         & F.ltrim(text).startswith("{")).alias("_single"),
+        F.variant_get(F.col("_doc"), "$[0]._id", "variant").isNotNull().alias("_has__id"),
+        *[F.schema_of_variant(_value(k)).alias(f"_t_{k}") for k in _TYPED_KEYS],
     )
-    present = [F.variant_get(doc, f"$[0].{k}", "variant").isNotNull() for k in REQUIRED_KEYS]
-    all_present = present[0]
-    for p in present[1:]:
-        all_present = all_present & p
-    good_types = _json_type(doc, "user_day_code").isin("STRING", "VOID")
+    present = F.col("_has__id")
+    for k in REQUIRED_KEYS[1:]:
+        present = present & F.col(f"_t_{k}").isNotNull()
+    good_types = F.col("_t_user_day_code").isin("STRING", "VOID")
     for k in INTEGER_KEYS:
-        good_types = good_types & _json_type(doc, k).isin("BIGINT", "VOID")
+        good_types = good_types & F.col(f"_t_{k}").isin("BIGINT", "VOID")
     reason = (
         F.when(text.rlike(r"^\s*$"), F.lit("blank"))
-        .when(~single_object, F.lit("not_json"))
-        .when(~all_present, F.lit("missing_key"))
+        .when(~F.col("_single"), F.lit("not_json"))
+        .when(~present, F.lit("missing_key"))
         .when(~good_types, F.lit("bad_type"))
     )
-    hour_text = F.when(_json_type(doc, "unplug_hourTime") == "STRING", _typed(doc, "unplug_hourTime", "string"))
+    hour_text = F.when(F.col("_t_unplug_hourTime") == "STRING", _typed("unplug_hourTime", "string"))
     fields = {
-        "user_day_code": _typed(doc, "user_day_code", "string"),
-        "bike_id": _typed(doc, "_id", "string"),
-        "origin_station": _typed(doc, "idunplug_station", "bigint"),
-        "dest_station": _typed(doc, "idplug_station", "bigint"),
-        "travel_time": _typed(doc, "travel_time", "bigint"),
-        "age_range": _typed(doc, "ageRange", "bigint"),
-        "user_type": _typed(doc, "user_type", "bigint"),
+        "user_day_code": _typed("user_day_code", "string"),
+        "bike_id": _typed("_id", "string"),
+        "origin_station": _typed("idunplug_station", "bigint"),
+        "dest_station": _typed("idplug_station", "bigint"),
+        "travel_time": _typed("travel_time", "bigint"),
+        "age_range": _typed("ageRange", "bigint"),
+        "user_type": _typed("user_type", "bigint"),
         "unplug_hour": F.try_to_timestamp(hour_text, F.lit(ISO_INSTANT)),
-        "origin_dock": F.when(_json_type(doc, "idunplug_base") == "BIGINT", _typed(doc, "idunplug_base", "bigint")),
-        "dest_dock": F.when(_json_type(doc, "idplug_base") == "BIGINT", _typed(doc, "idplug_base", "bigint")),
-        "zip_code": F.when(_json_type(doc, "zip_code") == "STRING", _typed(doc, "zip_code", "string")),
+        "origin_dock": F.when(F.col("_t_idunplug_base") == "BIGINT", _typed("idunplug_base", "bigint")),
+        "dest_dock": F.when(F.col("_t_idplug_base") == "BIGINT", _typed("idplug_base", "bigint")),
+        "zip_code": F.when(F.col("_t_zip_code") == "STRING", _typed("zip_code", "string")),
     }
-    with_reason = decoded.withColumn("reason", reason)
+    with_reason = typed.withColumn("reason", reason)
     valid = F.col("reason").isNull()
     return with_reason.select(
-        *[c for c in decoded.columns],
+        *decoded.columns,
         period_of_file(F.col("file_name")).alias("period"),
         valid.alias("valid"),
         "reason",
