@@ -38,6 +38,23 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _product_count(matrix: DataFrame) -> int:
+    """Rows a self-join of ``matrix`` on the middle node would produce."""
+    into = matrix.groupBy(F.col("dst").alias("_mid")).agg(F.count(F.lit(1)).alias("_in"))
+    out = matrix.groupBy(F.col("src").alias("_mid")).agg(F.count(F.lit(1)).alias("_out"))
+    total = into.join(out, "_mid").agg(F.sum(F.col("_in") * F.col("_out"))).first()[0]
+    return int(total or 0)
+
+
+def _square(matrix: DataFrame) -> DataFrame:
+    second = matrix.select(F.col("src").alias("_mid"), F.col("dst").alias("_to"), F.col("p").alias("_p2"))
+    return (
+        matrix.join(second, F.col("dst") == F.col("_mid"))
+        .groupBy("src", F.col("_to").alias("dst"))
+        .agg(F.sum(F.col("p") * F.col("_p2")).alias("p"))
+    )
+
+
 def weighted_pagerank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -45,6 +62,8 @@ def weighted_pagerank(
     tolerance: float = 1e-9,
     max_iterations: int = 400,
     block: int = 4,
+    max_squarings: int = 3,
+    squaring_budget: int = 50_000_000,
 ) -> DataFrame:
     """PageRank with edge weights; dangling nodes spread their score uniformly.
 
@@ -54,40 +73,40 @@ def weighted_pagerank(
     with A = d M, so no global sum is needed per step and x is normalised
     once at the end.
 
-    Iterations are Spark stages, so their number is what costs: A is squared
-    once (a join on the middle station; the station graph is small) and
-    x = (I - A^2)^-1 c with c = 1 + A 1 is iterated, converging at rate d^2
-    instead of d. A node without incoming flow keeps its constant term, so
-    the vector is held only for targets of A^2, and one step is a single join
-    and aggregation. Stops when a block of steps changes no value by more
-    than ``tolerance`` relative.
+    Iterations are Spark stages, so their number is what costs. Since
+    (I - B)^-1 c = (I - B^2)^-1 (c + B c), the matrix is squared up to
+    ``max_squarings`` times while the join that squares it stays within
+    ``squaring_budget`` rows (measured before each squaring); each squaring
+    squares the contraction rate (0.85, 0.72, 0.52, 0.27). The iteration
+    x = c + B x then holds x only for targets of B (a node without incoming
+    entries keeps x = c), so one step is a single join and aggregation. It
+    stops when a block of steps changes no value by more than ``tolerance``
+    relative.
     """
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-    step = _checkpointed(
+    matrix = _checkpointed(
         edges.join(out_weight, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("_W")).alias("p"))
     )
-    # c = 1 + A 1 for nodes with incoming flow (1 elsewhere).
-    constant = _checkpointed(
-        step.groupBy(F.col("dst").alias("node")).agg((F.lit(1.0) + F.sum("p")).alias("c"))
-    )
-    second = step.select(F.col("src").alias("_mid"), F.col("dst").alias("_to"), F.col("p").alias("_p2"))
-    squared = (
-        step.join(second, F.col("dst") == F.col("_mid"))
-        .groupBy("src", F.col("_to").alias("dst"))
-        .agg(F.sum(F.col("p") * F.col("_p2")).alias("p"))
-    )
-    # Each A^2 entry carries c of both ends, defaulting to 1.
+    constant = _checkpointed(nodes.select("node", F.lit(1.0).alias("c")))
+    for _ in range(max_squarings):
+        if _product_count(matrix) > squaring_budget:
+            break
+        pushed = (
+            matrix.join(constant, F.col("src") == F.col("node"))
+            .groupBy(F.col("dst").alias("_to"))
+            .agg(F.sum(F.col("p") * F.col("c")).alias("_add"))
+        )
+        constant = _checkpointed(
+            constant.join(pushed, F.col("node") == F.col("_to"), "left").select(
+                "node", (F.col("c") + F.coalesce(F.col("_add"), F.lit(0.0))).alias("c")
+            )
+        )
+        matrix = _checkpointed(_square(matrix))
     c_src = constant.select(F.col("node").alias("_cs"), F.col("c").alias("c_src"))
     c_dst = constant.select(F.col("node").alias("_cd"), F.col("c").alias("c_dst"))
     transitions = _checkpointed(
-        squared.join(c_src, F.col("src") == F.col("_cs"), "left")
-        .join(c_dst, F.col("dst") == F.col("_cd"), "left")
-        .select(
-            "src",
-            "dst",
-            "p",
-            F.coalesce(F.col("c_src"), F.lit(1.0)).alias("c_src"),
-            F.coalesce(F.col("c_dst"), F.lit(1.0)).alias("c_dst"),
+        matrix.join(c_src, F.col("src") == F.col("_cs")).join(c_dst, F.col("dst") == F.col("_cd")).select(
+            "src", "dst", "p", "c_src", "c_dst"
         )
     )
     x = None
@@ -114,10 +133,7 @@ def weighted_pagerank(
             if change is None or change < tolerance:
                 break
     scores = (
-        nodes.select("node")
-        .join(x, "node", "left")
-        .join(constant, "node", "left")
-        .select("node", F.coalesce(F.col("x"), F.col("c"), F.lit(1.0)).alias("x"))
+        constant.join(x, "node", "left").select("node", F.coalesce(F.col("x"), F.col("c")).alias("x"))
     )
     total = scores.agg(F.sum("x")).scalar()
     return scores.select(F.col("node").alias("station"), (F.col("x") / total).alias("score"))
