@@ -151,10 +151,18 @@ def ingest_usage_strict(spark: SparkSession, data_dir: str, files: Sequence[str]
     return dv.ingest_strict(spark, lines, manifest, files, staging_dir)
 
 
-def monthly_file_report(spark: SparkSession, data_dir: str, files: Sequence[str], k: int = 5) -> DataFrame:
-    """The month job: strictly parse the given files and report their rows as one month."""
+def monthly_file_report(
+    spark: SparkSession, data_dir: str, files: Sequence[str], k: int = 5, out_dir: str | None = None
+) -> DataFrame:
+    """The month job: strictly parse the given files and report their rows as one month.
+
+    The report table is written to ``out_dir`` (a fresh work folder by
+    default) only after every line has passed, and read back.
+    """
     trips = ingest_usage_strict(spark, data_dir, files)
-    return reports.month_report(trips, k)
+    out_dir = out_dir or fresh_dir(spark, "month-file-report")
+    reports.write_report(reports.month_report(trips, k), out_dir)
+    return reports.read_report(spark, out_dir, reports.REPORT_COLUMNS)
 
 
 def yearly_files_report(
@@ -166,6 +174,5 @@ def yearly_files_report(
     """
     trips = ingest_usage_strict(spark, data_dir, files)
     out_dir = out_dir or fresh_dir(spark, "year-report")
-    reports.year_report(trips, k).write.mode("errorifexists").partitionBy("period").parquet(out_dir)
-    cols = ["period", "month_label", "section", "metric", "age_range", "rank", "station", "value"]
-    return spark.read.parquet(out_dir).select(*cols)
+    reports.write_report(reports.year_report(trips, k), out_dir, by_period=True)
+    return reports.read_report(spark, out_dir, ["period", "month_label", *reports.REPORT_COLUMNS])

@@ -98,6 +98,19 @@ def year_report(trips: DataFrame, k: int = 5) -> DataFrame:
     return report.select("period", month_label("period").alias("month_label"), *REPORT_COLUMNS)
 
 
+def write_report(report: DataFrame, path: str, by_period: bool = False) -> None:
+    """Write a report table (partitioned by period when it spans months); the folder must be new."""
+    writer = report.write.mode("errorifexists")
+    if by_period:
+        writer = writer.partitionBy("period")
+    writer.parquet(path)
+
+
+def read_report(spark, path: str, columns) -> DataFrame:
+    """Read a written report back in its column order."""
+    return spark.read.parquet(path).select(*columns)
+
+
 def printed_month_report(report: DataFrame) -> DataFrame:
     """Report rows as display text: two-decimal means, integer counts, band names."""
     value_text = F.when(F.col("metric") == "mean_minutes", format_minutes("value")).otherwise(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pedalstat.operators import ages, paths, quality, round_trips as rt, stations as st
 from pedalstat.plans import reports
+from pedalstat.plans.workspace import fresh_dir
 from pedalstat.sources.tables import read_stations, read_trip_usage, trips_of_period
 
 PERIOD_ROWS = "m AS (SELECT * FROM trip_usage WHERE period = (SELECT max(period) FROM trip_usage))"
@@ -451,19 +452,86 @@ def orphan_station_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports ---------------------------------------------------------------------
 
 
-def month_report(spark: SparkSession, data_dir: str, period: int | None = None, k: int = 5) -> DataFrame:
-    """Every figure of the monthly study report of one month as a long table."""
-    return reports.month_report(_month(spark, data_dir, period), k)
+def _report_sql(keys: str, src: str, pu_match: str, group: str, k: int = 5) -> str:
+    """Report rows: statistics per group, then the rankings; ``keys`` is '' or 'period,'."""
+    grp = f"GROUP BY {group}" if group else ""
+    cells_from = f"(SELECT DISTINCT {group} FROM f) g CROSS JOIN bands b" if group else "bands b"
+    cells_join = "f.period = g.period AND f.age_range = b.age_range" if group else "f.age_range = b.age_range"
+    cell_keys = "g.period," if group else ""
+    return f"""{_rankings_sql(keys, src, pu_match, k)},
+{_BANDS},
+stats AS (
+  SELECT {keys} 'round_trip' AS section, 'n_trips' AS metric, NULL::BIGINT AS age_range, NULL::INT AS rank,
+         NULL::BIGINT AS station, (count(*) FILTER (WHERE is_rt))::DOUBLE AS value FROM f {grp}
+  UNION ALL SELECT {keys} 'round_trip', 'n_users', NULL, NULL, NULL,
+         count(DISTINCT CASE WHEN is_rt THEN coalesce(user_day_code || 'u', 'null') END)::DOUBLE FROM f {grp}
+  UNION ALL SELECT {keys} 'round_trip', 'mean_minutes', NULL, NULL, NULL,
+         coalesce(CAST(sum(travel_time) FILTER (WHERE is_rt) AS DOUBLE) / count(travel_time) FILTER (WHERE is_rt) / 60, 0.0)
+         FROM f {grp}
+  UNION ALL SELECT {keys} 'path', 'n_trips', NULL, NULL, NULL, (count(*) FILTER (WHERE is_path))::DOUBLE FROM f {grp}
+  UNION ALL SELECT {keys} 'path', 'mean_minutes', NULL, NULL, NULL,
+         coalesce(CAST(sum(travel_time) FILTER (WHERE is_path) AS DOUBLE) / count(travel_time) FILTER (WHERE is_path) / 60, 0.0)
+         FROM f {grp}
+  UNION ALL SELECT {cell_keys} 'age', 'n_trips', b.age_range, NULL, NULL, count(f.age_range)::DOUBLE
+         FROM {cells_from} LEFT JOIN f ON {cells_join} GROUP BY ALL
+  UNION ALL SELECT {cell_keys} 'age', 'mean_minutes', b.age_range, NULL, NULL,
+         coalesce(CAST(sum(f.travel_time) AS DOUBLE) / count(f.travel_time) / 60, 0.0)
+         FROM {cells_from} LEFT JOIN f ON {cells_join} GROUP BY ALL
+),
+report AS (
+  SELECT * FROM stats
+  UNION ALL SELECT {keys} cohort, direction, age_range, rank, station, n_trips::DOUBLE FROM rankings
+)"""
+
+
+MONTH_REPORT_SQL = f"""
+WITH {PERIOD_ROWS}, {_report_sql("", "m", "", "")}
+SELECT * FROM report
+"""
+
+_MONTHS = "['Enero', 'Febrero', 'Marzo', 'Abril', 'Mayo', 'Junio', 'Julio', 'Agosto', 'Septiembre', 'Octubre', 'Noviembre', 'Diciembre']"
+
+YEAR_REPORT_SQL = f"""
+WITH {_report_sql("period,", "trip_usage", "pu.period = t.period AND", "period")}
+SELECT period, {_MONTHS}[period % 100] || ' ' || (period // 100)::VARCHAR AS month_label,
+       section, metric, age_range, rank, station, value
+FROM report
+"""
+
+PRINTED_MONTH_REPORT_SQL = f"""
+WITH {PERIOD_ROWS}, {_report_sql("", "m", "", "")}
+SELECT r.section, r.metric, r.age_range, r.rank, r.station,
+       CASE WHEN r.section = 'age' THEN b.age_name END AS age_name,
+       CASE WHEN r.metric = 'mean_minutes' THEN printf('%.2f', r.value)
+            ELSE CAST(CAST(r.value AS BIGINT) AS VARCHAR) END AS value_text
+FROM report r LEFT JOIN bands b ON b.age_range = r.age_range
+"""
+
+
+def month_report(
+    spark: SparkSession, data_dir: str, period: int | None = None, k: int = 5, out_dir: str | None = None
+) -> DataFrame:
+    """Every figure of the monthly study report of one month, written as a long table.
+
+    The table is written to ``out_dir`` (a fresh work folder by default) and
+    read back.
+    """
+    out_dir = out_dir or fresh_dir(spark, "month-report")
+    report = reports.month_report(_month(spark, data_dir, period), k)
+    reports.write_report(report, out_dir)
+    return reports.read_report(spark, out_dir, reports.REPORT_COLUMNS)
 
 
-def year_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The monthly report of every month of the history in one plan."""
-    return reports.year_report(read_trip_usage(spark, data_dir), k)
+def year_report(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
+    """The monthly report of every month in one plan, written partitioned by period."""
+    out_dir = out_dir or fresh_dir(spark, "year-report")
+    reports.write_report(reports.year_report(read_trip_usage(spark, data_dir), k), out_dir, by_period=True)
+    return reports.read_report(spark, out_dir, ["period", "month_label", *reports.REPORT_COLUMNS])
 
 
 def printed_month_report(spark: SparkSession, data_dir: str, period: int | None = None, k: int = 5) -> DataFrame:
     """The month report as display text with two-decimal means and band names."""
-    return reports.printed_month_report(month_report(spark, data_dir, period, k))
+    return reports.printed_month_report(reports.month_report(_month(spark, data_dir, period), k))
 
 
 MONTH_OVER_MONTH_SUMMARY_SQL = f"""

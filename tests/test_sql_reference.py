@@ -43,6 +43,9 @@ CASES = [
     (sj.named_station_rankings, sj.NAMED_STATION_RANKINGS_SQL),
     (sj.orphan_station_trips, sj.ORPHAN_STATION_TRIPS_SQL),
     (sj.month_over_month_summary, sj.MONTH_OVER_MONTH_SUMMARY_SQL),
+    (sj.month_report, sj.MONTH_REPORT_SQL),
+    (sj.year_report, sj.YEAR_REPORT_SQL),
+    (sj.printed_month_report, sj.PRINTED_MONTH_REPORT_SQL),
     (sj.cohort_age_profile, sj.COHORT_AGE_PROFILE_SQL),
     (sj.ordered_preview, sj.ORDERED_PREVIEW_SQL),
     (sj.distinct_trips, sj.DISTINCT_TRIPS_SQL),
