@@ -186,6 +186,42 @@ def hourly_station_departures(trips: DataFrame) -> DataFrame:
     )
 
 
+def station_imbalance_by_hour(trips: DataFrame) -> DataFrame:
+    """Hourly departures, arrivals and net inflow per station over the whole history.
+
+    A trip departs in its start hour and arrives in the hour its start plus
+    its duration falls in (trips without a start hour or, for arrivals, a
+    duration are left out). Each trip is unfolded into its two visits and
+    counted in one aggregation.
+    """
+    start = F.col("unplug_hour")
+    arrival = F.date_trunc(
+        "hour", F.timestamp_seconds(F.unix_seconds(start) + F.col("travel_time"))
+    )
+    visits = F.array(
+        F.struct(F.col("origin_station").alias("station"), start.alias("hour"), F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+        F.struct(F.col("dest_station").alias("station"), arrival.alias("hour"), F.lit(0).alias("dep"), F.lit(1).alias("arr")),
+    )
+    counted = (
+        trips.where(start.isNotNull())
+        .select(F.inline(visits))
+        .where(F.col("hour").isNotNull())
+        .groupBy("station", "hour")
+        .agg(F.sum("dep").cast("bigint").alias("n_departures"), F.sum("arr").cast("bigint").alias("n_arrivals"))
+    )
+    return counted.withColumn("net_inflow", F.col("n_arrivals") - F.col("n_departures"))
+
+
+def user_type_profile(trips: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame:
+    """Trips, round trips, distinct user codes and mean minutes per user type."""
+    return trips.groupBy(*by, "user_type").agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.count_if(same_station()).alias("n_round_trips"),
+        F.count_distinct(F.struct("user_day_code")).alias("n_users"),
+        mean_minutes().alias("mean_minutes"),
+    )
+
+
 def current_stations(stations: DataFrame) -> DataFrame:
     """The latest version of each station plus its number of versions.
 

@@ -409,6 +409,38 @@ def hourly_station_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.hourly_station_departures(read_trip_usage(spark, data_dir))
 
 
+STATION_IMBALANCE_BY_HOUR_SQL = """
+WITH v AS (
+  SELECT origin_station AS station, unplug_hour AS hour, 1 AS dep, 0 AS arr FROM trip_usage WHERE unplug_hour IS NOT NULL
+  UNION ALL
+  SELECT dest_station, date_trunc('hour', unplug_hour + travel_time * INTERVAL 1 SECOND), 0, 1
+  FROM trip_usage WHERE unplug_hour IS NOT NULL AND travel_time IS NOT NULL
+)
+SELECT station, hour, sum(dep)::BIGINT AS n_departures, sum(arr)::BIGINT AS n_arrivals,
+       (sum(arr) - sum(dep))::BIGINT AS net_inflow
+FROM v GROUP BY station, hour
+"""
+
+
+def station_imbalance_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly net inflow per station over the history, the rebalancing need."""
+    return st.station_imbalance_by_hour(read_trip_usage(spark, data_dir))
+
+
+USER_TYPE_PROFILE_BY_PERIOD_SQL = """
+SELECT period, user_type, count(*)::BIGINT AS n_trips,
+       count(*) FILTER (WHERE origin_station IS NOT DISTINCT FROM dest_station)::BIGINT AS n_round_trips,
+       count(DISTINCT coalesce(user_day_code || 'u', 'null'))::BIGINT AS n_users,
+       coalesce(CAST(sum(travel_time) AS DOUBLE) / count(travel_time) / 60, 0.0) AS mean_minutes
+FROM trip_usage GROUP BY period, user_type
+"""
+
+
+def user_type_profile_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, round trips, user codes and mean minutes per month and user type."""
+    return st.user_type_profile(read_trip_usage(spark, data_dir), by=["period"])
+
+
 CURRENT_STATIONS_SQL = """
 SELECT s.*, v.n_versions FROM (
   SELECT DISTINCT ON (station_id) * FROM stations ORDER BY station_id, valid_from DESC

@@ -40,6 +40,8 @@ CASES = [
     (sj.bike_utilization, sj.BIKE_UTILIZATION_SQL),
     (sj.hourly_station_departures, sj.HOURLY_STATION_DEPARTURES_SQL),
     (sj.current_stations, sj.CURRENT_STATIONS_SQL),
+    (sj.station_imbalance_by_hour, sj.STATION_IMBALANCE_BY_HOUR_SQL),
+    (sj.user_type_profile_by_period, sj.USER_TYPE_PROFILE_BY_PERIOD_SQL),
     (sj.named_station_rankings, sj.NAMED_STATION_RANKINGS_SQL),
     (sj.orphan_station_trips, sj.ORPHAN_STATION_TRIPS_SQL),
     (sj.month_over_month_summary, sj.MONTH_OVER_MONTH_SUMMARY_SQL),
