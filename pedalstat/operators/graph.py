@@ -76,7 +76,8 @@ def weighted_pagerank(
     Iterations are Spark stages, so their number is what costs. Since
     (I - B)^-1 c = (I - B^2)^-1 (c + B c), the matrix is squared up to
     ``max_squarings`` times while the join that squares it stays within
-    ``squaring_budget`` rows (measured before each squaring); each squaring
+    ``squaring_budget`` rows (N^3 for N nodes bounds it; otherwise it is
+    measured before each squaring); each squaring
     squares the contraction rate (0.85, 0.72, 0.52, 0.27). The iteration
     x = c + B x then holds x only for targets of B (a node without incoming
     entries keeps x = c), so one step is a single join and aggregation. It
@@ -88,8 +89,10 @@ def weighted_pagerank(
         edges.join(out_weight, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("_W")).alias("p"))
     )
     constant = _checkpointed(nodes.select("node", F.lit(1.0).alias("c")))
+    # A squaring join yields at most N^3 rows; measure only when that bound is too loose.
+    bounded = constant.count() ** 3 <= squaring_budget
     for _ in range(max_squarings):
-        if _product_count(matrix) > squaring_budget:
+        if not bounded and _product_count(matrix) > squaring_budget:
             break
         pushed = (
             matrix.join(constant, F.col("src") == F.col("node"))
