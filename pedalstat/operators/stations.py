@@ -195,8 +195,9 @@ def station_imbalance_by_hour(trips: DataFrame) -> DataFrame:
     counted in one aggregation.
     """
     start = F.col("unplug_hour")
-    arrival = F.date_trunc(
-        "hour", F.timestamp_seconds(F.unix_seconds(start) + F.col("travel_time"))
+    # Hour boundaries in UTC, whatever the session time zone.
+    arrival = F.timestamp_seconds(
+        F.floor((F.unix_seconds(start) + F.col("travel_time")) / 3600) * 3600
     )
     visits = F.array(
         F.struct(F.col("origin_station").alias("station"), start.alias("hour"), F.lit(1).alias("dep"), F.lit(0).alias("arr")),

@@ -72,22 +72,37 @@ def file_encodings(files: DataFrame) -> DataFrame:
     )
 
 
-def decode_usage_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+def _file_table(files: DataFrame, only: DataFrame | None) -> tuple[DataFrame, str]:
+    """Per-file lookup of the encoding, restricted to ``only`` (a frame of file names) when given."""
+    encodings = file_encodings(files)
+    if only is None:
+        return encodings, "left"
+    keep = only.select(F.col("file_name").alias("_keep")).distinct()
+    table = keep.join(encodings, F.col("_keep") == F.col("_enc_file"), "left").select(
+        F.col("_keep").alias("_enc_file"), "_latin1"
+    )
+    return table, "inner"
+
+
+def decode_usage_lines(lines: DataFrame, files: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """One row per distinct (file_name, line_no) with its text and the encoding applied.
 
-    The join with the per-file encodings comes first: once lines are
-    partitioned by file name, the de-duplication on (file_name, line_no)
-    needs no second shuffle. Latin-1 never fails; invalid UTF-8 sequences
-    become U+FFFD.
+    Copies are removed first: the de-duplication shuffles on (file_name,
+    line_no) after map-side combining, so neither a block of copies nor one
+    large file lands in a single task. A single join against a per-file
+    table (one row per file) then attaches the encoding and, when ``only``
+    names a set of files, keeps just those; adaptive execution broadcasts
+    that table when it is small and can split a skewed file otherwise.
+    Latin-1 never fails; invalid UTF-8 sequences become U+FFFD.
     """
-    enc = file_encodings(files)
-    joined = lines.join(enc, F.col("file_name") == F.col("_enc_file"), "left")
-    distinct = joined.dropDuplicates(["file_name", "line_no"])
+    distinct = lines.dropDuplicates(["file_name", "line_no"])
+    table, how = _file_table(files, only)
+    joined = distinct.join(table, F.col("file_name") == F.col("_enc_file"), how)
     latin1 = F.coalesce(F.col("_latin1"), F.lit(False))
     text = F.when(latin1, F.decode(F.col("value"), LATIN1)).otherwise(
         F.make_valid_utf8(F.col("value").cast("string"))
     )
-    return distinct.select(
+    return joined.select(
         "file_name",
         "line_no",
         F.when(latin1, F.lit(LATIN1)).otherwise(F.lit(UTF8)).alias("encoding"),
@@ -240,15 +255,10 @@ def file_completeness_check(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def effective_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines of the effective files only (superseded and unlisted files left out)."""
-    names = effective_delivery_files(files).select(F.col("file_name").alias("_ef"))
-    return lines.join(names, F.col("file_name") == F.col("_ef"), "left_semi")
-
-
 def parse_effective_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Decoded and validated lines of the effective files, with ``reason`` and raw ``value``."""
-    return parse_decoded(decode_usage_lines(effective_lines(lines, files), files))
+    """Decoded and validated lines of the effective files (superseded and unlisted
+    files left out), with ``reason`` and raw ``value``."""
+    return parse_decoded(decode_usage_lines(lines, files, only=effective_delivery_files(files)))
 
 
 def write_ingest(parsed: DataFrame, out_dir: str) -> None:
@@ -354,7 +364,8 @@ def revision_diff(lines: DataFrame, files: DataFrame) -> DataFrame:
             )
         ),
     )
-    decoded = decode_usage_lines(lines.join(sides.select("_file"), F.col("file_name") == F.col("_file"), "left_semi"), files)
+    compared = sides.select(F.col("_file").alias("file_name"))
+    decoded = decode_usage_lines(lines, files, only=compared)
     tagged = decoded.join(sides, F.col("file_name") == F.col("_file"))
     per_text = tagged.groupBy("period", "chunk", "text").agg(
         F.sum("_new").alias("_n_new"), F.sum("_old").alias("_n_old")

@@ -55,8 +55,7 @@ def delivery_batch_writer(spark: SparkSession, lines: DataFrame, state_dir: str)
             .where(F.col("_cur").isNull() | (F.col("_best") > F.col("_cur")))
             .select("file_name", "period", "chunk")
         )
-        chosen = lines.join(winners.select(F.col("file_name").alias("_wf")), F.col("file_name") == F.col("_wf"), "left_semi")
-        parsed = dv.parse_decoded(dv.decode_usage_lines(chosen, arrived))
+        parsed = dv.parse_decoded(dv.decode_usage_lines(lines, arrived, only=winners))
         tagged = parsed.join(
             winners.select(F.col("file_name").alias("_wf"), F.col("chunk").alias("chunk")),
             F.col("file_name") == F.col("_wf"),
