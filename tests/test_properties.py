@@ -88,3 +88,29 @@ def test_late_rows_sum_to_the_quality_profile(spark, odd_dir):
     late = {r.period: r.n for r in sj.late_rows(spark, odd_dir).groupBy("period").agg(F.sum("n_rows").alias("n")).collect()}
     for r in sj.trip_quality_by_period(spark, odd_dir).collect():
         assert late.get(r.period, 0) == r.n_late
+
+
+def test_calendar_fields_do_not_depend_on_the_session_time_zone(spark, odd_dir):
+    from pedalstat.plans import analysis_jobs as aj
+
+    def run():
+        imbalance = sj.station_imbalance_by_hour(spark, odd_dir).select(
+            "station", F.unix_seconds("hour").alias("hour"), "n_departures", "n_arrivals"
+        )
+        return [
+            sj.late_rows(spark, odd_dir).collect(),
+            sj.trip_quality_by_period(spark, odd_dir).collect(),
+            imbalance.collect(),
+            aj.travel_time_model(spark, odd_dir).collect(),
+            aj.multi_leg_loops(spark, odd_dir).drop("start_hour").collect(),
+        ]
+
+    original = spark.conf.get("spark.sql.session.timeZone")
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    for a, b in zip(utc, shifted):
+        assert_same_rows(a, b)
