@@ -299,6 +299,24 @@ def quarantine_report(quarantine: DataFrame) -> DataFrame:
     )
 
 
+def checked_trips(spark: SparkSession, parsed: DataFrame, staging_dir: str) -> DataFrame:
+    """Typed trips of parsed lines, or ``InvalidDeliveryError`` if any line is invalid.
+
+    The parse is written once to a staging table under the work folder. A
+    single-row probe of that table (reading only the flag columns) decides
+    validity; only then are the trips returned, so a failed job produces no
+    output and no later filter can skip the check.
+    """
+    parsed.select(*PARSED_COLUMNS, "reason").write.mode("errorifexists").parquet(staging_dir)
+    staged = spark.read.parquet(staging_dir)
+    first_bad = staged.where(~F.col("valid")).select("file_name", "line_no", "reason").limit(1).collect()
+    if first_bad:
+        row = first_bad[0]
+        where = f"line {row['line_no']} of " if row["line_no"] is not None else ""
+        raise InvalidDeliveryError(f"invalid {where}{row['file_name']} ({row['reason']}); nothing was ingested")
+    return staged.select(*INGESTED_COLUMNS)
+
+
 def ingest_strict(
     spark: SparkSession,
     lines: DataFrame,
@@ -306,25 +324,10 @@ def ingest_strict(
     file_names: Iterable[str],
     staging_dir: str,
 ) -> DataFrame:
-    """Typed trips of the chosen files; any invalid line fails the whole job.
-
-    The chosen lines are parsed once into a staging table under the work
-    folder. A single-row probe of that table (reading only the flag column)
-    decides validity; only then are the trips returned, so a failed job
-    produces no output.
-    """
+    """Typed trips of the chosen files; any invalid line fails the whole job."""
     names = sorted(set(file_names))
     chosen = lines.where(F.col("file_name").isin(names))
-    parsed = parse_decoded(decode_usage_lines(chosen, files))
-    parsed.select(*PARSED_COLUMNS, "reason").write.mode("errorifexists").parquet(staging_dir)
-    staged = spark.read.parquet(staging_dir)
-    first_bad = staged.where(~F.col("valid")).select("file_name", "line_no", "reason").limit(1).collect()
-    if first_bad:
-        row = first_bad[0]
-        raise InvalidDeliveryError(
-            f"invalid line {row['line_no']} in {row['file_name']} ({row['reason']}); nothing was ingested"
-        )
-    return staged.select(*INGESTED_COLUMNS)
+    return checked_trips(spark, parse_decoded(decode_usage_lines(chosen, files)), staging_dir)
 
 
 def unexpected_keys(valid_lines: DataFrame) -> DataFrame:
