@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pedalstat.functions.columns import mean_minutes, same_station
 from pedalstat.operators.round_trips import round_trips
+from pedalstat.operators.skew import hot_key_hashes, split_join
 
 
 def path_users(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -44,9 +45,11 @@ def flag_cohorts(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The user and bike tests are two left joins against the path users of the
     same ``by`` group, each with null-safe keys and a build side unique per
-    key, so no row is duplicated. Spark decides at run time (adaptive
-    execution) whether the measured build side is small enough to broadcast;
-    otherwise it shuffles both sides and splits skewed partitions.
+    key, so no row is duplicated. A user code or bike holding a large share
+    of the trips (a staff code, or the null bike) is split across tasks by
+    salting (``pedalstat.operators.skew``); the hot keys of both joins are
+    found in one sketch pass over the trips. Spark still decides at run time
+    whether a build side is small enough to broadcast.
     """
     users = path_users(trips, by)
     user_keys = users.select(
@@ -59,13 +62,11 @@ def flag_cohorts(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .distinct()
         .withColumn("_bike_ok", F.lit(True))
     )
-    user_cond = F.col("user_day_code").eqNullSafe(F.col("_pu_user"))
-    for b in by:
-        user_cond = user_cond & F.col(b).eqNullSafe(F.col(f"_pu_{b}"))
-    bike_cond = F.col("bike_id").eqNullSafe(F.col("_pb_bike"))
-    for b in by:
-        bike_cond = bike_cond & F.col(b).eqNullSafe(F.col(f"_pb_{b}"))
-    joined = trips.join(user_keys, user_cond, "left").join(bike_keys, bike_cond, "left")
+    user_pairs = [("user_day_code", "_pu_user")] + [(b, f"_pu_{b}") for b in by]
+    bike_pairs = [("bike_id", "_pb_bike")] + [(b, f"_pb_{b}") for b in by]
+    hot = hot_key_hashes(trips, [[lc for lc, _ in user_pairs], [lc for lc, _ in bike_pairs]])
+    joined = split_join(trips, user_keys, user_pairs, "left", hot, key_set=0)
+    joined = split_join(joined, bike_keys, bike_pairs, "left", hot, key_set=1)
     is_path = F.coalesce(F.col("_user_ok") & F.col("_bike_ok"), F.lit(False))
     return joined.select(
         *trips.columns,
