@@ -21,9 +21,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Keys with at least this share of the rows are split; a frequent-items
+# sketch tracking SKETCH_ITEMS items estimates shares to about 0.35% of the
+# rows, enough to tell a 1% key from a rare one (a misjudged key only costs
+# speed, never correctness).
 HOT_SHARE = 0.01
 SPLITS = 64
-SKETCH_ITEMS = 10000
+SKETCH_ITEMS = 1000
 
 
 def key_hash(columns: Sequence[str | Column]) -> Column:

@@ -21,10 +21,12 @@ def merge_delivered_periods(history: DataFrame, delivered: DataFrame) -> DataFra
     """History rows of months without a delivery, plus every delivered row.
 
     The set of delivered periods is one row per month, so the anti join runs
-    against a table bounded by the calendar, not by the data volume.
+    against a broadcast table bounded by the calendar, not by the data volume.
     """
     periods = delivered.select(F.col("period").alias("_dp")).distinct()
-    kept = history.join(periods, F.col("period") == F.col("_dp"), "left_anti")
+    # One row per delivered month: bounded by the calendar, so it is broadcast
+    # and the history is never shuffled by its few period keys.
+    kept = history.join(F.broadcast(periods), F.col("period") == F.col("_dp"), "left_anti")
     return kept.select(*TRIP_COLUMNS).unionByName(delivered.select(*TRIP_COLUMNS))
 
 

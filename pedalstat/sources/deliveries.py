@@ -15,6 +15,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pedalstat.operators.skew import hot_key_hashes, split_join
+
 # Keys every usage record must carry (values may be null), and those of them
 # whose values must be JSON integers.
 REQUIRED_KEYS = ["_id", "user_day_code", "idunplug_station", "idplug_station", "travel_time", "ageRange", "user_type"]
@@ -92,12 +94,14 @@ def decode_usage_lines(lines: DataFrame, files: DataFrame, only: DataFrame | Non
     large file lands in a single task. A single join against a per-file
     table (one row per file) then attaches the encoding and, when ``only``
     names a set of files, keeps just those; adaptive execution broadcasts
-    that table when it is small and can split a skewed file otherwise.
+    that table when it is small; a file holding a large share of the lines
+    is split across tasks by salting (``pedalstat.operators.skew``).
     Latin-1 never fails; invalid UTF-8 sequences become U+FFFD.
     """
     distinct = lines.dropDuplicates(["file_name", "line_no"])
     table, how = _file_table(files, only)
-    joined = distinct.join(table, F.col("file_name") == F.col("_enc_file"), how)
+    hot = hot_key_hashes(distinct, [["file_name"]])
+    joined = split_join(distinct, table, [("file_name", "_enc_file")], how, hot, key_set=0)
     latin1 = F.coalesce(F.col("_latin1"), F.lit(False))
     text = F.when(latin1, F.decode(F.col("value"), LATIN1)).otherwise(
         F.make_valid_utf8(F.col("value").cast("string"))
