@@ -64,6 +64,7 @@ def weighted_pagerank(
     block: int = 4,
     max_squarings: int = 3,
     squaring_budget: int = 50_000_000,
+    rows_per_partition: int = 500_000,
 ) -> DataFrame:
     """PageRank with edge weights; dangling nodes spread their score uniformly.
 
@@ -112,6 +113,12 @@ def weighted_pagerank(
             "src", "dst", "p", "c_src", "c_dst"
         )
     )
+    # The iterated matrix has one row per station pair, however large the
+    # trip history; size its partitions by its measured rows so each step
+    # does not pay for many near-empty tasks.
+    parts = max(1, -(-transitions.count() // rows_per_partition))
+    if parts < transitions.rdd.getNumPartitions():
+        transitions = _checkpointed(transitions.coalesce(parts))
     x = None
     for _ in range(0, max_iterations, block):
         previous = x
