@@ -67,3 +67,15 @@ def age_station_counts(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .groupBy(*by, "age_range", F.col("dest_station").alias("station"))
         .agg(F.count(F.lit(1)).alias("n_trips"))
     )
+
+
+def age_usage_series(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Data of the usage-by-band bar chart: band, label and trip count, in band order."""
+    profile = age_profile(trips, by)
+    return profile.select(*by, "age_range", "age_label", "n_trips").orderBy(*by, "age_range")
+
+
+def age_duration_series(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Data of the duration-by-band bar chart: band, label and mean minutes, in band order."""
+    profile = age_profile(trips, by)
+    return profile.select(*by, "age_range", "age_label", "mean_minutes").orderBy(*by, "age_range")

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalstat.functions.columns import mean_minutes, same_station
-from pedalstat.operators.round_trips import round_trips
+from pedalstat.functions.columns import all_same, mean_minutes, same_station
+from pedalstat.operators.round_trips import round_trip_bikes_by_user, round_trips
 from pedalstat.operators.skew import hot_key_hashes, split_join
 
 
@@ -40,6 +40,16 @@ def path_users(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return stats.where(one_bike).select(*by, "user_day_code", F.col("_lo").alias("bike_id"), "n_round_trips")
 
 
+def path_user_bike_lists(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Round-trip bike lists of the users whose listed bikes are all equal.
+
+    The list form of ``path_users``; the lists carry one entry per round
+    trip, so prefer ``path_users`` where only the user and bike are needed.
+    """
+    lists = round_trip_bikes_by_user(trips, by)
+    return lists.where(all_same("bike_ids"))
+
+
 def flag_cohorts(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``is_round_trip`` and ``is_path`` to every trip row.
 

@@ -112,3 +112,25 @@ def test_empty_input_gives_one_row_of_zeros(spark):
     assert tuple(round_trips.round_trip_summary(empty).first()) == (0, 0, 0.0)
     assert tuple(paths.path_summary(empty).first()) == (0, 0.0)
     assert reports.month_report(empty).where(F.col("rank").isNull()).count() == 17
+
+
+def test_months_are_judged_separately(spark):
+    # Rows 7 and 8 (user u3 on bikes b3 and b4) filed in different months.
+    january = [r for i, r in enumerate(GOLDEN) if i != 7]
+    df = trips(spark, january, period=201901).unionByName(trips(spark, [GOLDEN[7]], period=201902))
+    users = {(r.period, r.user_day_code) for r in paths.path_users(df, by=["period"]).collect()}
+    assert (201901, "u3") in users and (201902, "u3") in users
+    assert (201901, "u3") not in {(201901, r.user_day_code) for r in paths.path_users(trips(spark, GOLDEN)).collect()}
+
+
+def test_list_and_count_forms_of_path_users_agree(spark):
+    lists = {(r.user_day_code, r.bike_ids[0]) for r in paths.path_user_bike_lists(golden(spark)).collect()}
+    counted = {(r.user_day_code, r.bike_id) for r in paths.path_users(golden(spark)).collect()}
+    assert lists == counted
+
+
+def test_chart_series_follow_band_order(spark):
+    usage = ages.age_usage_series(golden(spark)).collect()
+    assert [(r.age_range, r.n_trips) for r in usage] == [(0, 4), (1, 2), (2, 2), (3, 1), (4, 2), (5, 1)]
+    duration = ages.age_duration_series(golden(spark)).collect()
+    assert [r.age_label for r in duration] == ["0 a 11", "12 a 17", "18 a 24", "25 a 44", "45 a 64", "+65"]
