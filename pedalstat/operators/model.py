@@ -11,8 +11,6 @@ against a table with one row per cell.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -55,7 +53,7 @@ def fit_duration_model(train: DataFrame, min_support: int = 30, accuracy: int =
             stats = stats.where(F.col("n") >= min_support)
         row = stats.select(
             F.lit(level).alias("level"),
-            *[F.col(c).cast("string").alias(c) if c == "round_trip" else F.col(c) for c in keys],
+            *[F.col(c) for c in keys],
             "median_minutes",
         )
         fitted = row if fitted is None else fitted.unionByName(row, allowMissingColumns=True)
@@ -64,8 +62,7 @@ def fit_duration_model(train: DataFrame, min_support: int = 30, accuracy: int =
 
 def predict_duration(features: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_minutes`` from the finest matching cell of a fitted model."""
-    cells = _with_cells(features).withColumn("round_trip", F.col("round_trip").cast("string"))
-    out = cells
+    out = _with_cells(features)
     keyed = [(level, keys) for level, keys in enumerate(CELL_LEVELS) if keys]
     for level, keys in keyed:
         table = model.where(F.col("level") == level).select(
@@ -109,12 +106,12 @@ def weekly_profiles(trips: DataFrame) -> DataFrame:
     return per_station.select("station", "n_departures", array_to_vector(shares).alias("profile"))
 
 
-def station_demand_clusters(trips: DataFrame, k: int = 5, seed: int = 7, features: Sequence[str] = ("profile",)) -> DataFrame:
+def station_demand_clusters(trips: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Cluster stations by the shape of their weekly departure profile (k-means on shares).
 
     A station's profile has at most 168 entries, so its group is bounded;
     k-means runs distributed in Spark ML over one row per station.
     """
     profiles = weekly_profiles(trips)
-    model = KMeans(k=k, seed=seed, featuresCol=features[0], predictionCol="cluster").fit(profiles)
+    model = KMeans(k=k, seed=seed, featuresCol="profile", predictionCol="cluster").fit(profiles)
     return model.transform(profiles).select("station", F.col("cluster").cast("int").alias("cluster"), "n_departures")

@@ -81,7 +81,7 @@ def resumable_year_report(
     periods = [r[0] for r in trips.select("period").distinct().orderBy("period").collect()]
     done = set()
     done_root = f"{state_dir}/done"
-    if _path_exists(spark, done_root):
+    if path_exists(spark, done_root):
         done = {r[0] for r in spark.read.parquet(done_root).select("period").distinct().collect()}
     todo = [p for p in periods if p not in done]
     jobs = 0
@@ -110,18 +110,14 @@ def read_report(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.parquet(f"{state_dir}/report").select(*cols)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the cluster file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the cluster file system (local, HDFS or object store)."""
-    return _path_exists(spark, path)
-
-
 __all__ = [
     "merge_delivered_periods",
     "path_exists",

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pedalstat.operators import graph, loops
+from pedalstat.operators import loops
 from pedalstat.plans import analysis_jobs as aj
 from pedalstat.plans import history
 from pedalstat.plans import study_jobs as sj
