@@ -10,7 +10,8 @@ are parsed by Spark's JSON-to-variant parser, never by Python.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -123,6 +124,26 @@ def _typed(key: str, sql_type: str) -> Column:
     return F.try_variant_get(F.col("_doc"), f"$[0].{key}", sql_type)
 
 
+@contextmanager
+def _repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Let the JSON parser built in this block accept a repeated key (the last value wins).
+
+    Spark fixes the setting into the parse expression when the plan is
+    built, so it is switched on only while the parse step is defined and
+    restored right after.
+    """
+    key = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 # Keys whose JSON type decides validity or extraction.
 _TYPED_KEYS = REQUIRED_KEYS[1:] + ["idunplug_base", "idplug_base", "zip_code", "unplug_hourTime"]
 
@@ -132,17 +153,19 @@ def parse_decoded(decoded: DataFrame) -> DataFrame:
 
     A line is valid when it is exactly one JSON object holding the seven
     required keys, ``user_day_code`` a string or null and the five integer
-    fields JSON integers or null. The text is parsed once into a variant,
+    fields JSON integers or null; a repeated key takes its last value, as in
+    standard JSON readers. The text is parsed once into a variant,
     wrapped in ``[ ]`` so that trailing content (a second object, garbage)
     is rejected by the parser itself; the JSON type of each key is then read
     once, and validity and fields are derived from those columns. Adds
     ``reason`` (null for valid lines) and ``valid``.
     """
     text = F.col("text")
-    parsed = decoded.select(
-        *decoded.columns,
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_doc"),
-    )
+    with _repeated_keys_allowed(decoded.sparkSession):
+        parsed = decoded.select(
+            *decoded.columns,
+            F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_doc"),
+        )
     typed = parsed.select(
         *decoded.columns,
         "_doc",

@@ -157,3 +157,18 @@ def test_upsert_replaces_delivered_months_only_and_is_idempotent(spark, data_roo
     assert_same_rows(merged.collect(), expected.collect())
     again = dj.upsert_deliveries_into_trips(spark, data_dir, history_dir)
     assert_same_rows(again.collect(), expected.collect())
+
+
+def test_repeated_key_takes_its_last_value(spark):
+    # A made-up record that repeats _id and carries an extra note twice.
+    text = ('{"_id":"1","_id":"2","user_day_code":"u","idunplug_station":1,"idplug_station":1,'
+            '"travel_time":1,"ageRange":1,"user_type":1,"note":"a","note":"b"}')
+    lines = spark.createDataFrame([("202501_x.jsonl", 1, text.encode())], "file_name string, line_no bigint, value binary")
+    files = spark.createDataFrame([], "file_name string, encoding string")
+    row = dv.parse_usage_lines(lines, files).first()
+    expected = parse_line("202501_x.jsonl", text.encode(), False)
+    assert (row.valid, row.bike_id) == (expected["valid"], expected["bike_id"]) == (True, "2")
+    decoded = dv.parse_decoded(dv.decode_usage_lines(lines, files)).where("valid")
+    keys = dv.unexpected_keys(decoded.withColumn("period", F.lit(202501))).collect()
+    assert [(r.key_name, r.n_lines) for r in keys] == [("note", 1)]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false") == "false"
