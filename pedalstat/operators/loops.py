@@ -5,8 +5,8 @@ user's consecutive trips form a chain when each starts at the station where
 the previous one ended, and a chain is a loop when its last trip ends at the
 first trip's origin. Trips are ordered by start hour within a user code and
 UTC day (a user code stands for one user on one day); trips starting in the
-same hour are ordered by station and duration, as the records carry no finer
-time.
+same hour are ordered by station, duration and bike, as the records carry no
+finer time.
 """
 
 from __future__ import annotations
@@ -16,28 +16,68 @@ from pyspark.sql import functions as F
 
 from pedalstat.functions.columns import utc_date
 
+GROUP = ["period", "user_day_code", "day"]
+ORDER = ["unplug_hour", "origin_station", "dest_station", "travel_time", "bike_id"]
 
-def multi_leg_loops(trips: DataFrame) -> DataFrame:
+
+def multi_leg_loops(trips: DataFrame, slices: int | None = None) -> DataFrame:
     """One row per loop: period, user, day, start hour, start station, legs, minutes.
 
-    Windows are partitioned by (period, user code, day), so even a code that
-    spans every day of the history is split into one group per day.
+    Rows are range-partitioned on (group, start order) into ``slices``
+    partitions (the session's shuffle partitions by default), so a user code
+    and day with a very large share of the rows spans several tasks instead
+    of one. Each slice of a group computes its chain breaks with a window;
+    a summary with one row per slice (its first origin, last destination and
+    break count) links each slice to the one before it, giving each row its
+    chain number across slices. Chains are then aggregated with map-side
+    combining.
     """
+    spark = trips.sparkSession
+    n = int(slices or spark.conf.get("spark.sql.shuffle.partitions"))
     rows = trips.where(
         F.col("unplug_hour").isNotNull()
         & F.col("origin_station").isNotNull()
         & F.col("dest_station").isNotNull()
     ).withColumn("day", utc_date("unplug_hour"))
-    keys = ["period", "user_day_code", "day"]
-    order = Window.partitionBy(*keys).orderBy("unplug_hour", "origin_station", "dest_station", "travel_time", "bike_id")
-    prev_dest = F.lag("dest_station").over(order)
-    starts = rows.withColumn("_new", F.when(prev_dest.isNull() | (prev_dest != F.col("origin_station")), 1).otherwise(0))
-    chained = starts.withColumn(
-        "chain", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranged = rows.repartitionByRange(n, *GROUP, *ORDER).withColumn("_slice", F.spark_partition_id())
+    in_slice = Window.partitionBy(*GROUP, "_slice").orderBy(*ORDER)
+    prev_dest = F.lag("dest_station").over(in_slice)
+    marked = ranged.select(
+        *rows.columns,
+        "_slice",
+        F.row_number().over(in_slice).alias("_pos"),
+        F.when(prev_dest.isNotNull() & (prev_dest != F.col("origin_station")), 1).otherwise(0).alias("_brk"),
+    )
+    order_key = F.struct(*ORDER)
+    slices_summary = marked.groupBy(*GROUP, "_slice").agg(
+        F.min_by("origin_station", order_key).alias("_first_origin"),
+        F.max_by("dest_station", order_key).alias("_last_dest"),
+        F.sum("_brk").alias("_inner_breaks"),
+    )
+    across = Window.partitionBy(*GROUP).orderBy("_slice")
+    prev_last = F.lag("_last_dest").over(across)
+    first_breaks = F.when(prev_last.isNull() | (prev_last != F.col("_first_origin")), 1).otherwise(0)
+    linked = slices_summary.withColumn("_first_brk", first_breaks).withColumn(
+        "_breaks", F.col("_inner_breaks") + F.col("_first_brk")
+    )
+    linked = linked.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_breaks").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select(*[F.col(c).alias(f"_l_{c}") for c in [*GROUP, "_slice"]], "_first_brk", "_offset")
+    # Null-safe keys: a null user code is a user too.
+    same_slice = None
+    for c in [*GROUP, "_slice"]:
+        eq = F.col(c).eqNullSafe(F.col(f"_l_{c}"))
+        same_slice = eq if same_slice is None else same_slice & eq
+    keyed = marked.join(linked, same_slice)
+    brk = F.when(F.col("_pos") == 1, F.col("_first_brk")).otherwise(F.col("_brk"))
+    chained = keyed.withColumn(
+        "chain",
+        F.col("_offset") + F.sum(brk).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
-    chains = chained.groupBy(*keys, "chain").agg(
-        F.min_by(F.struct("unplug_hour", "origin_station"), F.struct("unplug_hour", "origin_station", "dest_station", "travel_time", "bike_id")).alias("_first"),
-        F.max_by("dest_station", F.struct("unplug_hour", "origin_station", "dest_station", "travel_time", "bike_id")).alias("_last_dest"),
+    chains = chained.groupBy(*GROUP, "chain").agg(
+        F.min_by(F.struct("unplug_hour", "origin_station"), order_key).alias("_first"),
+        F.max_by("dest_station", order_key).alias("_last_dest"),
         F.count(F.lit(1)).alias("n_legs"),
         F.coalesce(F.sum("travel_time") / 60, F.lit(0.0)).alias("total_minutes"),
     )

@@ -240,3 +240,26 @@ def test_resumable_year_report_survives_stops(spark, data_root, work_dir):
     history.resumable_year_report(spark, trips, state, months_per_job=5, stop_after=2)
     final = history.resumable_year_report(spark, trips, state, months_per_job=5)
     assert_same_rows(final.collect(), sj.year_report(spark, data_dir).collect())
+
+
+def test_a_huge_user_day_spans_slices_with_the_same_loops(spark):
+    from datetime import datetime, timedelta, timezone
+
+    start = datetime(2024, 5, 2, tzinfo=timezone.utc)
+    # One made-up user day of 600 trips cycling 1 -> 2 -> 3 -> 1, one trip a
+    # minute apart in start order, plus a few ordinary users.
+    stations = [1, 2, 3]
+    big = [
+        (202405, "staff", f"b{i % 7}", stations[i % 3], stations[(i + 1) % 3], 60 + i, 1, 3,
+         start + timedelta(hours=i // 60), 1, 1, None)
+        for i in range(600)
+    ]
+    small = [
+        (202405, f"u{j}", "b", 5, 6, 60, 1, 1, start + timedelta(hours=1), 1, 1, None) for j in range(20)
+    ] + [(202405, f"u{j}", "b", 6, 5, 60, 1, 1, start + timedelta(hours=2), 1, 1, None) for j in range(20)]
+    df = spark.createDataFrame(big + small, TRIP_SCHEMA)
+    one = sorted(tuple(r) for r in loops.multi_leg_loops(df, slices=1).collect())
+    many = sorted(tuple(r) for r in loops.multi_leg_loops(df, slices=8).collect())
+    assert one == many
+    expected = _loops_by_hand([r for r in big + small])
+    assert sorted((r[0], r[1], r[2], r[4], r[5]) for r in many) == sorted(expected)
