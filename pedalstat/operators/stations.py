@@ -251,6 +251,27 @@ def named_station_rankings(rankings: DataFrame, stations: DataFrame) -> DataFram
     return joined.drop("_sid")
 
 
+def dock_usage_by_station(trips: DataFrame, stations: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame:
+    """Departures and distinct docks used per origin station, against its current dock count.
+
+    Only known (non-null) stations and docks count as used; ``dock_share`` is
+    null where the station list has no dock count. The station list is a
+    fixed-size dimension, reduced to one row per station and broadcast.
+    """
+    used = (
+        trips.where(F.col("origin_station").isNotNull())
+        .groupBy(*by, F.col("origin_station").alias("station"))
+        .agg(
+            F.count(F.lit(1)).alias("n_departures"),
+            F.count_distinct("origin_dock").alias("n_docks_used"),
+        )
+    )
+    docks = current_stations(stations).select(F.col("station_id").alias("_sid"), "total_docks")
+    joined = used.join(F.broadcast(docks), F.col("station") == F.col("_sid"), "left")
+    share = F.when(F.col("total_docks") > 0, F.col("n_docks_used") / F.col("total_docks"))
+    return joined.select(*by, "station", "n_departures", "n_docks_used", "total_docks", share.alias("dock_share"))
+
+
 def orphan_station_trips(trips: DataFrame, stations: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame:
     """Station numbers used by trips but unknown to the station list, per group.
 

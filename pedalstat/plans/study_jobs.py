@@ -467,6 +467,22 @@ def named_station_rankings(spark: SparkSession, data_dir: str, period: int | Non
     return st.named_station_rankings(rankings, read_stations(spark, data_dir))
 
 
+DOCK_USAGE_BY_STATION_SQL = """
+WITH cur AS (SELECT DISTINCT ON (station_id) station_id, total_docks FROM stations ORDER BY station_id, valid_from DESC),
+u AS (SELECT period, origin_station AS station, count(*)::BIGINT AS n_departures,
+             count(DISTINCT origin_dock)::BIGINT AS n_docks_used
+      FROM trip_usage WHERE origin_station IS NOT NULL GROUP BY period, origin_station)
+SELECT u.period, u.station, u.n_departures, u.n_docks_used, cur.total_docks,
+       CASE WHEN cur.total_docks > 0 THEN u.n_docks_used / cur.total_docks END AS dock_share
+FROM u LEFT JOIN cur ON cur.station_id = u.station
+"""
+
+
+def dock_usage_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and station: departures, distinct docks used and the share of the station's docks."""
+    return st.dock_usage_by_station(read_trip_usage(spark, data_dir), read_stations(spark, data_dir))
+
+
 ORPHAN_STATION_TRIPS_SQL = """
 WITH s AS (SELECT period, origin_station AS station, 1 AS o, 0 AS d FROM trip_usage
            UNION ALL SELECT period, dest_station, 0, 1 FROM trip_usage)

@@ -42,6 +42,7 @@ CASES = [
     (sj.current_stations, sj.CURRENT_STATIONS_SQL),
     (sj.station_imbalance_by_hour, sj.STATION_IMBALANCE_BY_HOUR_SQL),
     (sj.user_type_profile_by_period, sj.USER_TYPE_PROFILE_BY_PERIOD_SQL),
+    (sj.dock_usage_by_station, sj.DOCK_USAGE_BY_STATION_SQL),
     (sj.named_station_rankings, sj.NAMED_STATION_RANKINGS_SQL),
     (sj.orphan_station_trips, sj.ORPHAN_STATION_TRIPS_SQL),
     (sj.month_over_month_summary, sj.MONTH_OVER_MONTH_SUMMARY_SQL),
