@@ -8,7 +8,10 @@ lost executor recomputes at most one block of iterations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalstat.plans.workspace import checkpoint_root
@@ -33,6 +36,27 @@ def flow_edges(trips: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def _static_planning(spark: SparkSession) -> Iterator[None]:
+    """Plan the iteration steps without adaptive re-planning, then restore the setting.
+
+    The iterations run on checkpointed tables of a few hundred stations, where
+    re-planning after every small stage costs more than it can save. Steps
+    that read the trip history run before this block, with the session's
+    own setting.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def _checkpointed(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -85,11 +109,33 @@ def weighted_pagerank(
     stops when a block of steps changes no value by more than ``tolerance``
     relative.
     """
-    out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-    matrix = _checkpointed(
-        edges.join(out_weight, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("_W")).alias("p"))
-    )
-    constant = _checkpointed(nodes.select("node", F.lit(1.0).alias("c")))
+    # Reading the trip history keeps the session's planning; the graph built
+    # from it is small, so everything after is planned statically.
+    edges = _checkpointed(edges)
+    nodes = _checkpointed(nodes.select("node"))
+    with _static_planning(edges.sparkSession):
+        out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
+        matrix = _checkpointed(
+            edges.join(out_weight, "src").select(
+                "src", "dst", (F.lit(damping) * F.col("w") / F.col("_W")).alias("p")
+            )
+        )
+        constant = _checkpointed(nodes.select("node", F.lit(1.0).alias("c")))
+        return _iterate_pagerank(
+            matrix, constant, tolerance, max_iterations, block, max_squarings, squaring_budget, rows_per_partition
+        )
+
+
+def _iterate_pagerank(
+    matrix: DataFrame,
+    constant: DataFrame,
+    tolerance: float,
+    max_iterations: int,
+    block: int,
+    max_squarings: int,
+    squaring_budget: int,
+    rows_per_partition: int,
+) -> DataFrame:
     # A squaring join yields at most N^3 rows; measure only when that bound is too loose.
     bounded = constant.count() ** 3 <= squaring_budget
     for _ in range(max_squarings):
@@ -142,11 +188,11 @@ def weighted_pagerank(
             )
             if change is None or change < tolerance:
                 break
-    scores = (
+    scores = _checkpointed(
         constant.join(x, "node", "left").select("node", F.coalesce(F.col("x"), F.col("c")).alias("x"))
     )
-    total = scores.agg(F.sum("x")).scalar()
-    return scores.select(F.col("node").alias("station"), (F.col("x") / total).alias("score"))
+    total = scores.agg(F.sum("x")).first()[0]
+    return scores.select(F.col("node").alias("station"), (F.col("x") / F.lit(total)).alias("score"))
 
 
 def station_pagerank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -181,6 +227,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     """
     links = _checkpointed(edges.select("src", "dst"))
     labels = _checkpointed(nodes.select("node", F.col("node").alias("label")))
+    with _static_planning(links.sparkSession):
+        return _propagate_labels(links, labels, max_iterations)
+
+
+def _propagate_labels(links: DataFrame, labels: DataFrame, max_iterations: int) -> DataFrame:
     for _ in range(max_iterations):
         offers = (
             labels.join(links, F.col("node") == F.col("src"))
