@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalstat.plans.workspace import checkpoint_root
+from pedalstat.workspace import checkpoint_root
 
 
 def station_nodes(trips: DataFrame) -> DataFrame:

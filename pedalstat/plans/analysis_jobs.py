@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalstat.operators import approx, graph, loops, model
 from pedalstat.plans import history
-from pedalstat.plans.workspace import fresh_dir
+from pedalstat.workspace import fresh_dir
 from pedalstat.sources.tables import read_trip_usage
 
 APPROX_ROUND_TRIP_USERS_EXACT_SQL = """

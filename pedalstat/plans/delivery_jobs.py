@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalstat.plans import history, reports
-from pedalstat.plans.workspace import fresh_dir
+from pedalstat.workspace import fresh_dir
 from pedalstat.sources import deliveries as dv
 from pedalstat.sources.tables import read_trip_usage, read_usage_files, read_usage_lines
 

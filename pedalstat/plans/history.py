@@ -15,19 +15,7 @@ from pyspark.sql import functions as F
 
 from pedalstat.functions.columns import TRIP_COLUMNS
 from pedalstat.plans.reports import year_report
-
-
-def merge_delivered_periods(history: DataFrame, delivered: DataFrame) -> DataFrame:
-    """History rows of months without a delivery, plus every delivered row.
-
-    The set of delivered periods is one row per month, so the anti join runs
-    against a broadcast table bounded by the calendar, not by the data volume.
-    """
-    periods = delivered.select(F.col("period").alias("_dp")).distinct()
-    # One row per delivered month: bounded by the calendar, so it is broadcast
-    # and the history is never shuffled by its few period keys.
-    kept = history.join(F.broadcast(periods), F.col("period") == F.col("_dp"), "left_anti")
-    return kept.select(*TRIP_COLUMNS).unionByName(delivered.select(*TRIP_COLUMNS))
+from pedalstat.workspace import path_exists
 
 
 def write_history(trips: DataFrame, path: str) -> None:
@@ -55,10 +43,6 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*TRIP_COLUMNS)
 
 
-def _done_marker(state_dir: str, period: int) -> str:
-    return f"{state_dir}/done/period={period}"
-
-
 def resumable_year_report(
     spark: SparkSession,
     trips: DataFrame,
@@ -110,17 +94,7 @@ def read_report(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.parquet(f"{state_dir}/report").select(*cols)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the cluster file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 __all__ = [
-    "merge_delivered_periods",
-    "path_exists",
     "read_history",
     "read_report",
     "resumable_year_report",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pedalstat.operators import ages, paths, quality, round_trips as rt, stations as st
 from pedalstat.plans import reports
-from pedalstat.plans.workspace import fresh_dir
+from pedalstat.workspace import fresh_dir
 from pedalstat.sources.tables import read_stations, read_trip_usage, trips_of_period
 
 PERIOD_ROWS = "m AS (SELECT * FROM trip_usage WHERE period = (SELECT max(period) FROM trip_usage))"

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalstat.plans.workspace import fresh_dir
+from pedalstat.workspace import fresh_dir
 from pedalstat.sources.deliveries import LATIN1, UTF8, checked_trips, parse_decoded
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalstat.plans.history import path_exists
+from pedalstat.workspace import path_exists
 from pedalstat.sources import deliveries as dv
 from pedalstat.streaming.sources import parquet_stream
 from pedalstat.streaming.trip_streams import run_stream

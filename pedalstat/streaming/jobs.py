@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalstat.plans.workspace import fresh_dir
+from pedalstat.workspace import fresh_dir
 from pedalstat.sources.tables import read_usage_lines
 from pedalstat.streaming import delivery_stream, trip_streams as ts
 from pedalstat.streaming.sources import parquet_stream

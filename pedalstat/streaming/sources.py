@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalstat.plans.history import path_exists
+from pedalstat.workspace import path_exists
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
