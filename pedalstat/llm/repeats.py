@@ -29,7 +29,7 @@ TASK_WORDS = 1 << 20
 BUCKET_BYTES = 1 << 24
 _FACTOR = 0x9E3779B97F4A7C15
 _ASKED = "bucket int, runs binary, texts binary, places binary"
-_FOUND = "text_id long, places array<int>"
+_FOUND = "text_id long, place int"
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -127,10 +127,7 @@ def _compare(kind: type) -> Callable[[pa.Table], pa.Table]:
         text, place = text[order], place[order]
         new = np.ones(len(text), bool)
         new[1:] = (text[1:] != text[:-1]) | (place[1:] != place[:-1])
-        text, place = text[new], place[new]
-        starts = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]])) if len(text) else np.zeros(0, np.int64)
-        lists = pa.ListArray.from_arrays(pa.array([*starts, len(text)], pa.int32()), pa.array(place))
-        return pa.table({"text_id": pa.array(text[starts]), "places": lists})
+        return pa.table({"text_id": pa.array(text[new]), "place": pa.array(place[new])})
 
     return compare
 
@@ -174,7 +171,7 @@ def _recurring(texts: DataFrame, window: int, buckets: int) -> DataFrame:
             yield from _settle(runs, buckets, kind)
 
     found = texts.mapInArrow(ask, _ASKED).groupBy("bucket").applyInArrow(_compare(kind), _FOUND)
-    return found.groupBy("text_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    return found.groupBy("text_id").agg(F.collect_list("place").alias("places"))
 
 
 def _without(window: int) -> Callable[..., Column]:
