@@ -30,6 +30,7 @@ SEGMENT = re.compile(f"{SPACE}+[^{SPACE}]*")
 KNOWN_SEGMENTS = 300_000
 SHORT = 32
 SIDE_BY_SIDE = 20_000
+TEXTS = 200
 TABLE = 1 << 20
 SPREAD = 0x9E3779B97F4A7C15
 _loaded: dict[str, PieceEncoder] = {}
@@ -201,7 +202,8 @@ def coded_column(text: str | Column, model: bytes) -> Column:
     def coded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _encoder(model)
         for batch in texts:
-            ids = pieces.encode_batch([t or "" for t in batch.to_pylist()])
+            # Few texts at a time: their segments take many times the room of the texts.
+            ids = [i for part in batched(batch, TEXTS) for i in pieces.encode_batch([t.as_py() or "" for t in part])]
             decoded = pa.array([pieces.library.decode(i.tolist()) if len(i) else "" for i in ids], pa.string())
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
