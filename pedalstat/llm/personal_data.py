@@ -179,9 +179,9 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
 def _mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
-    for text, found in zip(texts.to_pylist(), spans.to_pylist()):
-        parts, done = [], 0
-        for span in sorted(found or [], key=lambda s: (s["start"], -s["end"])):
+    for value, found in zip(texts, spans):
+        text, parts, done = value.as_py(), [], 0
+        for span in sorted(found.as_py() or [], key=lambda s: (s["start"], -s["end"])):
             if span["start"] >= done:
                 parts += [text[done : span["start"]], f"<{span['kind'].upper()}>"]
             done = max(done, span["end"])

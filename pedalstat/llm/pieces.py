@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 SEGMENT = re.compile(f"{SPACE}+[^{SPACE}]*")
-KNOWN_SEGMENTS = 300_000
+KNOWN_SEGMENTS = 150_000
 SHORT = 32
 SIDE_BY_SIDE = 20_000
 TEXTS = 200
@@ -202,12 +202,14 @@ def coded_column(text: str | Column, model: bytes) -> Column:
     def coded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _encoder(model)
         for batch in texts:
-            # Few texts at a time: their segments take many times the room of the texts.
-            ids = [i for part in batched(batch, TEXTS) for i in pieces.encode_batch([t.as_py() or "" for t in part])]
-            decoded = pa.array([pieces.library.decode(i.tolist()) if len(i) else "" for i in ids], pa.string())
-            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
-            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, flat), decoded], ["ids", "decoded"])
+            for at in range(0, len(batch), TEXTS):  # few texts at a time: their segments take many times the room
+                ids = pieces.encode_batch([t.as_py() or "" for t in batch[at : at + TEXTS]])
+                decoded = pa.array([pieces.library.decode(i.tolist()) if len(i) else "" for i in ids], pa.string())
+                offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, np.concatenate(ids)), decoded], ["ids", "decoded"])
+            if not len(batch):
+                yield pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())]))
+        pieces.known.clear()  # the process may serve other tasks next
 
     return coded(text)
 
