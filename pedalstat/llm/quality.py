@@ -160,5 +160,6 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = GOOD) -> DataFrame:
     """Rows of ``docs`` that score at least ``least``, in all their columns."""
-    model = fit_quality(with_statistics(docs, "doc_id"), labels)
+    # Saved, so that no task runs the statistics and the fit in two Python processes at once.
+    model = fit_quality(saved(with_statistics(docs, "doc_id"), "statistics"), labels)
     return docs.where(score_column(statistics_column("text"), model) >= least)
