@@ -1,17 +1,14 @@
 """Graph studies of the station flow: weighted PageRank and flow components.
 
 The graph has one node per station and is iterated with DataFrame joins and
-aggregations. Every few iterations the current vector is checkpointed to the
-session's checkpoint folder (reliable storage), which cuts the lineage so a
-lost executor recomputes at most one block of iterations.
+aggregations. Every step is checkpointed to the session's checkpoint folder
+(reliable storage), which cuts the lineage so a lost executor recomputes at
+most one step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalstat.workspace import checkpoint_root
@@ -36,163 +33,42 @@ def flow_edges(trips: DataFrame) -> DataFrame:
     )
 
 
-@contextmanager
-def _static_planning(spark: SparkSession) -> Iterator[None]:
-    """Plan the iteration steps without adaptive re-planning, then restore the setting.
-
-    The iterations run on checkpointed tables of a few hundred stations, where
-    re-planning after every small stage costs more than it can save. Steps
-    that read the trip history run before this block, with the session's
-    own setting.
-    """
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
 def _checkpointed(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def _product_count(matrix: DataFrame) -> int:
-    """Rows a self-join of ``matrix`` on the middle node would produce."""
-    into = matrix.groupBy(F.col("dst").alias("_mid")).agg(F.count(F.lit(1)).alias("_in"))
-    out = matrix.groupBy(F.col("src").alias("_mid")).agg(F.count(F.lit(1)).alias("_out"))
-    total = into.join(out, "_mid").agg(F.sum(F.col("_in") * F.col("_out"))).first()[0]
-    return int(total or 0)
-
-
-def _square(matrix: DataFrame) -> DataFrame:
-    second = matrix.select(F.col("src").alias("_mid"), F.col("dst").alias("_to"), F.col("p").alias("_p2"))
-    return (
-        matrix.join(second, F.col("dst") == F.col("_mid"))
-        .groupBy("src", F.col("_to").alias("dst"))
-        .agg(F.sum(F.col("p") * F.col("_p2")).alias("p"))
-    )
-
-
-def weighted_pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-9,
-    max_iterations: int = 400,
-    block: int = 4,
-    max_squarings: int = 3,
-    squaring_budget: int = 50_000_000,
-    rows_per_partition: int = 500_000,
-) -> DataFrame:
-    """PageRank with edge weights; dangling nodes spread their score uniformly.
+def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """PageRank with edge weights; nodes without outgoing weight spread their score uniformly.
 
-    The score vector s solves s = (1-d)/N + d (M s + D(s)/N), with M the
-    weight-normalised transition matrix and D(s) the score held by nodes
-    without out-weight. Rearranged, s is proportional to x = (I - A)^-1 1
-    with A = d M, so no global sum is needed per step and x is normalised
-    once at the end.
-
-    Iterations are Spark stages, so their number is what costs. Since
-    (I - B)^-1 c = (I - B^2)^-1 (c + B c), the matrix is squared up to
-    ``max_squarings`` times while the join that squares it stays within
-    ``squaring_budget`` rows (N^3 for N nodes bounds it; otherwise it is
-    measured before each squaring); each squaring
-    squares the contraction rate (0.85, 0.72, 0.52, 0.27). The iteration
-    x = c + B x then holds x only for targets of B (a node without incoming
-    entries keeps x = c), so one step is a single join and aggregation. It
-    stops when a block of steps changes no value by more than ``tolerance``
-    relative.
+    Each step passes every node's score on along its edges and shares what is left
+    of 1 among all nodes, so the scores always sum to 1. A step shrinks the distance
+    to the solution by ``damping`` at least, so the steps end for any graph once the
+    scores move by less than ``tolerance`` in all.
     """
-    # Reading the trip history keeps the session's planning; the graph built
-    # from it is small, so everything after is planned statically.
     edges = _checkpointed(edges)
-    nodes = _checkpointed(nodes.select("node"))
-    with _static_planning(edges.sparkSession):
-        out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-        matrix = _checkpointed(
-            edges.join(out_weight, "src").select(
-                "src", "dst", (F.lit(damping) * F.col("w") / F.col("_W")).alias("p")
+    out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
+    passed = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
+    # An edge of weight 0 from each node to itself keeps nodes that no trip reaches.
+    own = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"))
+    matrix = _checkpointed(passed.union(own))
+    n = nodes.count()
+    if not n:
+        return nodes.select(F.col("node").alias("station"), F.lit(0.0).alias("score"))
+    received = nodes.select("node", F.lit(1.0 / n).alias("sum"))
+    total, change = 1.0, 1.0
+    while True:
+        score = F.lit(damping) * F.col("sum") + F.lit((1 - damping * total) / n)
+        if change < tolerance:
+            return received.select(F.col("node").alias("station"), score.alias("score"))
+        step = matrix.join(received.select("node", "sum", score.alias("score")), F.col("src") == F.col("node"))
+        received = _checkpointed(
+            step.groupBy(F.col("dst").alias("node")).agg(
+                F.sum(F.col("p") * F.col("score")).alias("sum"),
+                F.max(F.when(F.col("src") == F.col("dst"), F.col("sum"))).alias("before"),
             )
         )
-        constant = _checkpointed(nodes.select("node", F.lit(1.0).alias("c")))
-        return _iterate_pagerank(
-            matrix, constant, tolerance, max_iterations, block, max_squarings, squaring_budget, rows_per_partition
-        )
-
-
-def _iterate_pagerank(
-    matrix: DataFrame,
-    constant: DataFrame,
-    tolerance: float,
-    max_iterations: int,
-    block: int,
-    max_squarings: int,
-    squaring_budget: int,
-    rows_per_partition: int,
-) -> DataFrame:
-    # A squaring join yields at most N^3 rows; measure only when that bound is too loose.
-    bounded = constant.count() ** 3 <= squaring_budget
-    for _ in range(max_squarings):
-        if not bounded and _product_count(matrix) > squaring_budget:
-            break
-        pushed = (
-            matrix.join(constant, F.col("src") == F.col("node"))
-            .groupBy(F.col("dst").alias("_to"))
-            .agg(F.sum(F.col("p") * F.col("c")).alias("_add"))
-        )
-        constant = _checkpointed(
-            constant.join(pushed, F.col("node") == F.col("_to"), "left").select(
-                "node", (F.col("c") + F.coalesce(F.col("_add"), F.lit(0.0))).alias("c")
-            )
-        )
-        matrix = _checkpointed(_square(matrix))
-    c_src = constant.select(F.col("node").alias("_cs"), F.col("c").alias("c_src"))
-    c_dst = constant.select(F.col("node").alias("_cd"), F.col("c").alias("c_dst"))
-    transitions = _checkpointed(
-        matrix.join(c_src, F.col("src") == F.col("_cs")).join(c_dst, F.col("dst") == F.col("_cd")).select(
-            "src", "dst", "p", "c_src", "c_dst"
-        )
-    )
-    # The iterated matrix has one row per station pair, however large the
-    # trip history; size its partitions by its measured rows so each step
-    # does not pay for many near-empty tasks.
-    parts = max(1, -(-transitions.count() // rows_per_partition))
-    if parts < transitions.rdd.getNumPartitions():
-        transitions = _checkpointed(transitions.coalesce(parts))
-    x = None
-    for _ in range(0, max_iterations, block):
-        previous = x
-        current = x
-        for _ in range(block):
-            if current is None:
-                weighted = transitions.select("dst", "c_dst", (F.col("p") * F.col("c_src")).alias("_v"))
-            else:
-                weighted = transitions.join(current, F.col("src") == F.col("node"), "left").select(
-                    "dst", "c_dst", (F.col("p") * F.coalesce(F.col("x"), F.col("c_src"))).alias("_v")
-                )
-            current = weighted.groupBy(F.col("dst").alias("node")).agg(
-                (F.max("c_dst") + F.sum("_v")).alias("x")
-            )
-        x = _checkpointed(current)
-        if previous is not None:
-            change = (
-                x.join(previous.withColumnRenamed("x", "_prev"), "node")
-                .agg(F.max(F.abs(F.col("x") - F.col("_prev")) / F.col("x")).alias("d"))
-                .first()["d"]
-            )
-            if change is None or change < tolerance:
-                break
-    scores = _checkpointed(
-        constant.join(x, "node", "left").select("node", F.coalesce(F.col("x"), F.col("c")).alias("x"))
-    )
-    total = scores.agg(F.sum("x")).first()[0]
-    return scores.select(F.col("node").alias("station"), (F.col("x") / F.lit(total)).alias("score"))
+        total, change = received.agg(F.sum("sum"), F.sum(F.abs(F.col("sum") - F.col("before")))).first()
 
 
 def station_pagerank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -218,7 +94,7 @@ def linked_pairs(trips: DataFrame, min_trips: int) -> DataFrame:
     return pairs.select(F.inline(both))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's connected component, by min-label propagation.
 
     Each round every node takes the smallest label among itself and its
@@ -227,31 +103,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     """
     links = _checkpointed(edges.select("src", "dst"))
     labels = _checkpointed(nodes.select("node", F.col("node").alias("label")))
-    with _static_planning(links.sparkSession):
-        return _propagate_labels(links, labels, max_iterations)
-
-
-def _propagate_labels(links: DataFrame, labels: DataFrame, max_iterations: int) -> DataFrame:
-    for _ in range(max_iterations):
+    changed = True
+    while changed:
         offers = (
             labels.join(links, F.col("node") == F.col("src"))
             .groupBy(F.col("dst").alias("_to"))
             .agg(F.min("label").alias("_offer"))
         )
-        updated = _checkpointed(
+        labels = _checkpointed(
             labels.join(offers, F.col("node") == F.col("_to"), "left").select(
-                "node", F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label")
+                "node", F.least("label", "_offer").alias("label"), F.coalesce(F.col("_offer") < F.col("label"), F.lit(False)).alias("_new")
             )
         )
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "_old"), "node")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            break
+        changed = labels.agg(F.max("_new")).first()[0]
+        labels = labels.drop("_new")
     return labels
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalstat.functions.columns import utc_date
+from pedalstat.workspace import saved
 
 GROUP = ["period", "user_day_code", "day"]
 ORDER = ["unplug_hour", "origin_station", "dest_station", "travel_time", "bike_id"]
@@ -39,7 +40,8 @@ def multi_leg_loops(trips: DataFrame, slices: int | None = None) -> DataFrame:
         & F.col("origin_station").isNotNull()
         & F.col("dest_station").isNotNull()
     ).withColumn("day", utc_date("unplug_hour"))
-    ranged = rows.repartitionByRange(n, *GROUP, *ORDER).withColumn("_slice", F.spark_partition_id())
+    # Written once: sampled range bounds may differ if the slices are computed a second time.
+    ranged = saved(rows.repartitionByRange(n, *GROUP, *ORDER).withColumn("_slice", F.spark_partition_id()), "loop_slices")
     in_slice = Window.partitionBy(*GROUP, "_slice").orderBy(*ORDER)
     prev_dest = F.lag("dest_station").over(in_slice)
     marked = ranged.select(

@@ -5,8 +5,9 @@ a tenth of the trip history). A hash join shuffles all rows of a key to one
 task, so such a key would make one task do that share of the work. Here the
 hot keys are found first with a frequent-items sketch over the probe side
 (keys holding at least ``share`` of the rows; at most ``1 / share`` of them,
-so the list is small by construction). Rows of hot keys are spread
-round-robin over ``splits`` salt values and the matching build rows are
+so the list is small by construction). Rows of hot keys are spread by a hash
+of the whole row over ``splits`` salt values, so a task that runs again
+salts its rows alike in whatever order they come, and the matching build rows are
 replicated once per salt; all other keys keep a single salt, so the build
 side grows only by the hot keys.
 
@@ -21,13 +22,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys with at least this share of the rows are split; a frequent-items
-# sketch tracking SKETCH_ITEMS items estimates shares to about 0.35% of the
-# rows, enough to tell a 1% key from a rare one (a misjudged key only costs
-# speed, never correctness).
-HOT_SHARE = 0.01
+# Keys with at least this share of the rows are split. It is small enough for a
+# key that holds a tenth of one month in a history of several years; a key below
+# it weighs less than one task of a thousand. A frequent-items sketch tracking
+# SKETCH_ITEMS items tells such keys apart (a misjudged key only costs speed,
+# never correctness).
+HOT_SHARE = 0.001
 SPLITS = 64
-SKETCH_ITEMS = 1000
+SKETCH_ITEMS = 10_000
 
 
 def key_hash(columns: Sequence[str | Column]) -> Column:
@@ -78,7 +80,7 @@ def split_join(
     marked_left = left.join(hashes, key_hash(left_keys) == F.col("_hot"), "left")
     salted_left = marked_left.withColumn(
         "_salt",
-        F.when(F.col("_is_hot"), F.pmod(F.monotonically_increasing_id(), F.lit(splits))).otherwise(F.lit(0)),
+        F.when(F.col("_is_hot"), F.pmod(F.xxhash64(*left.columns), F.lit(splits)).cast("int")).otherwise(F.lit(0)),
     ).drop("_hot", "_is_hot")
     marked_right = right.join(hashes, key_hash(right_keys) == F.col("_hot"), "left")
     salts = F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(splits - 1))).otherwise(F.array(F.lit(0)))

@@ -155,8 +155,8 @@ def parse_decoded(decoded: DataFrame) -> DataFrame:
     required keys, ``user_day_code`` a string or null and the five integer
     fields JSON integers or null; a repeated key takes its last value, as in
     standard JSON readers. The text is parsed once into a variant,
-    wrapped in ``[ ]`` so that trailing content (a second object, garbage)
-    is rejected by the parser itself; the JSON type of each key is then read
+    followed by its own hash in ``[ ]``: the hash comes second only if the text
+    is one whole value, without a second object, garbage or a closing bracket; the JSON type of each key is then read
     once, and validity and fields are derived from those columns. Adds
     ``reason`` (null for valid lines) and ``valid``.
     """
@@ -164,13 +164,14 @@ def parse_decoded(decoded: DataFrame) -> DataFrame:
     with _repeated_keys_allowed(decoded.sparkSession):
         parsed = decoded.select(
             *decoded.columns,
-            F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_doc"),
+            F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))).alias("_doc"),
         )
     typed = parsed.select(
         *decoded.columns,
         "_doc",
-        (F.col("_doc").isNotNull() & F.variant_get(F.col("_doc"), "$[1]", "variant").isNull()
-         & F.ltrim(text).startswith("{")).alias("_single"),
+        (F.coalesce(F.try_variant_get(F.col("_doc"), "$[1]", "bigint") == F.xxhash64(text), F.lit(False))
+         & F.variant_get(F.col("_doc"), "$[2]", "variant").isNull()
+         & text.rlike(r"^[ \t\r\n]*\{")).alias("_single"),
         F.variant_get(F.col("_doc"), "$[0]._id", "variant").isNotNull().alias("_has__id"),
         *[F.schema_of_variant(_value(k)).alias(f"_t_{k}") for k in _TYPED_KEYS],
     )
@@ -187,6 +188,8 @@ def parse_decoded(decoded: DataFrame) -> DataFrame:
         .when(~good_types, F.lit("bad_type"))
     )
     hour_text = F.when(F.col("_t_unplug_hourTime") == "STRING", _typed("unplug_hourTime", "string"))
+    # Without an offset the text names no instant.
+    hour_text = F.when(hour_text.rlike(r"T.*(Z|[+-]\d\d(:?\d\d)?)$"), hour_text)
     fields = {
         "user_day_code": _typed("user_day_code", "string"),
         "bike_id": _typed("_id", "string"),

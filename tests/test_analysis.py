@@ -263,3 +263,22 @@ def test_a_huge_user_day_spans_slices_with_the_same_loops(spark):
     assert one == many
     expected = _loops_by_hand([r for r in big + small])
     assert sorted((r[0], r[1], r[2], r[4], r[5]) for r in many) == sorted(expected)
+
+
+def test_a_long_chain_of_stations_is_one_component(spark):
+    from pedalstat.operators import graph
+
+    nodes = spark.range(1, 41).toDF("node")
+    edges = spark.range(1, 40).selectExpr("inline(array(struct(id AS src, id + 1 AS dst), struct(id + 1 AS src, id AS dst)))")
+    assert {r.label for r in graph.connected_components(nodes, edges).collect()} == {1}
+
+
+def test_pagerank_spreads_the_score_of_dangling_nodes(spark):
+    from pedalstat.operators import graph
+
+    nodes = spark.range(1, 4).toDF("node")
+    edges = spark.createDataFrame([(1, 2, 1), (3, 2, 5)], "src long, dst long, w long")
+    got = {r.station: r.score for r in graph.weighted_pagerank(nodes, edges).collect()}
+    # 1 and 3 receive only the shared part x; 2 also what both pass on: x + 0.85 * 2x.
+    x = 1 / (3 + 2 * 0.85)
+    assert abs(got[1] - x) < 1e-8 and abs(got[3] - x) < 1e-8 and abs(got[2] - 2.7 * x) < 1e-8

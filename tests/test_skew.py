@@ -15,7 +15,8 @@ from tests.fixtures import trips
 def _skewed(spark):
     # A made-up month where user "hot" holds a third of the rows, all round
     # trips on one bike (a path user), next to 2,000 ordinary users.
-    hot = [("hot", "b0", 1, 1, 60, 3, 3)] * 1000
+    # The rows differ in duration: equal rows share a salt by design.
+    hot = [("hot", "b0", 1, 1, 60 + i, 3, 3) for i in range(1000)]
     rest = [(f"u{i}", f"b{i % 50}", i % 7, (i * 3) % 7, 120 + i % 9, i % 6, 1) for i in range(2000)]
     return trips(spark, hot + rest)
 
@@ -72,3 +73,23 @@ def test_path_flags_unchanged_by_splitting(spark):
     bikes = {b for _, b in users}
     expected = [(r.user_day_code, r.bike_id, r.travel_time, r.user_day_code in names and r.bike_id in bikes) for r in df.collect()]
     assert_same_rows(flagged.collect(), expected)
+
+
+def test_a_user_hot_in_each_of_many_months_is_found_and_salted_alike_in_any_order(spark):
+    # A made-up history: in each of 24 months user "hot" holds a tenth of the rows.
+    rows = spark.range(48_000).selectExpr(
+        "cast(202301 + id % 24 as int) AS period", "if((id div 24) % 10 = 0, 'hot', concat('u', id)) AS user", "id AS n"
+    )
+    hot = hot_key_hashes(rows, [["user", "period"]])
+    assert hot.count() == 24
+    keys = rows.select(F.col("user").alias("_u"), F.col("period").alias("_p")).distinct()
+    with _shuffled_joins(spark):
+        placed = [
+            split_join(df, keys, [("user", "_u"), ("period", "_p")], "left", hot, key_set=0)
+            .where("user = 'hot'")
+            .select("n", F.spark_partition_id().alias("task"))
+            .collect()
+            for df in (rows, rows.orderBy(F.desc("n")))
+        ]
+    assert len({r.task for r in placed[0]}) >= 4
+    assert {tuple(r) for r in placed[0]} == {tuple(r) for r in placed[1]}
