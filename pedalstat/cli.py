@@ -2,6 +2,7 @@
 
     python -m pedalstat month-file-report DATA_DIR OUT_DIR FILE [FILE ...]
     python -m pedalstat year-files-report DATA_DIR OUT_DIR FILE [FILE ...]
+    python -m pedalstat raw-files-report OUT_DIR PATH [PATH ...]
     python -m pedalstat year-report DATA_DIR OUT_DIR
     python -m pedalstat ingest DATA_DIR OUT_DIR
 
@@ -34,6 +35,11 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("out_dir")
         job.add_argument("files", nargs="+")
         job.add_argument("--k", type=int, default=5)
+    raw = jobs.add_parser("raw-files-report", help="report each month of JSON-lines files given by path")
+    raw.add_argument("out_dir")
+    raw.add_argument("paths", nargs="+")
+    raw.add_argument("--k", type=int, default=5)
+    raw.add_argument("--encoding", default="UTF-8")
     year = jobs.add_parser("year-report", help="report every month of the trip history")
     year.add_argument("data_dir")
     year.add_argument("out_dir")
@@ -51,6 +57,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         delivery_jobs.monthly_file_report(spark, args.data_dir, args.files, args.k, out_dir=args.out_dir)
     elif args.job == "year-files-report":
         delivery_jobs.yearly_files_report(spark, args.data_dir, args.files, args.k, out_dir=args.out_dir)
+    elif args.job == "raw-files-report":
+        delivery_jobs.raw_files_report(spark, args.paths, args.k, args.encoding, args.out_dir)
     elif args.job == "year-report":
         study_jobs.year_report(spark, args.data_dir, args.k, out_dir=args.out_dir)
     else:

@@ -13,7 +13,6 @@ from pedalstat.functions.columns import (
     in_age_bands,
     mean_minutes,
     month_label,
-    null_safe_keys,
     previous_period,
     same_station,
     to_minutes,
@@ -36,7 +35,6 @@ __all__ = [
     "in_age_bands",
     "mean_minutes",
     "month_label",
-    "null_safe_keys",
     "previous_period",
     "same_station",
     "to_minutes",

@@ -132,12 +132,3 @@ def utc_weekday(ts: str | Column) -> Column:
 def utc_hour(ts: str | Column) -> Column:
     """Hour of day (0 to 23) of an instant in UTC."""
     return F.pmod(F.floor(F.unix_seconds(_col(ts)) / 3600), F.lit(24)).cast("int")
-
-
-def null_safe_keys(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    """Join condition equating left and right columns with null equal to null."""
-    cond = None
-    for lname, rname in pairs:
-        c = left[lname].eqNullSafe(right[rname])
-        cond = c if cond is None else cond & c
-    return cond

@@ -16,6 +16,8 @@ from pedalstat.functions.columns import in_age_bands, same_station
 # Relative standard deviation of the distinct-count sketches: 16 KB per
 # group, about 1% error, and exact in practice for small counts.
 DISTINCT_RSD = 0.01
+# Binary logarithm of a bike sketch's largest number of slots: about 1% error.
+BIKE_SKETCH_SIZE = 13
 
 
 def approx_round_trip_users_by_period(trips: DataFrame) -> DataFrame:
@@ -72,7 +74,12 @@ def approx_heavy_origins(
 
 
 def approx_distinct_bikes_by_station(trips: DataFrame) -> DataFrame:
-    """Approximate distinct bikes leaving each station per period."""
+    """Approximate distinct bikes leaving each station per period.
+
+    A sketch that starts small suits the many groups with few bikes. It skips
+    empty strings, so it takes the hash of a bike instead.
+    """
+    bike = F.when(F.col("bike_id").isNotNull(), F.xxhash64("bike_id"))
     return trips.groupBy("period", F.col("origin_station").alias("station")).agg(
-        F.approx_count_distinct("bike_id", DISTINCT_RSD).alias("n_bikes_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg(bike, F.lit(BIKE_SKETCH_SIZE))).alias("n_bikes_approx")
     )

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pedalstat.plans import history, reports
 from pedalstat.workspace import fresh_dir
 from pedalstat.sources import deliveries as dv
+from pedalstat.sources.deliveries import UTF8
+from pedalstat.sources.json_files import read_trips
 from pedalstat.sources.tables import read_trip_usage, read_usage_files, read_usage_lines
 
 
@@ -144,7 +146,7 @@ def upsert_deliveries_into_trips(spark: SparkSession, data_dir: str, history_dir
     return history.read_history(spark, history_dir)
 
 
-def ingest_usage_strict(spark: SparkSession, data_dir: str, files: Sequence[str], staging_dir: str | None = None) -> DataFrame:
+def ingest_usage_strict(spark: SparkSession, data_dir: str, files: Sequence[str] | DataFrame, staging_dir: str | None = None) -> DataFrame:
     """Typed trips of the chosen files; fails with no output on any invalid line."""
     lines, manifest = _feed(spark, data_dir)
     staging_dir = staging_dir or fresh_dir(spark, "strict")
@@ -152,7 +154,7 @@ def ingest_usage_strict(spark: SparkSession, data_dir: str, files: Sequence[str]
 
 
 def monthly_file_report(
-    spark: SparkSession, data_dir: str, files: Sequence[str], k: int = 5, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, files: Sequence[str] | DataFrame, k: int = 5, out_dir: str | None = None
 ) -> DataFrame:
     """The month job: strictly parse the given files and report their rows as one month.
 
@@ -161,12 +163,11 @@ def monthly_file_report(
     """
     trips = ingest_usage_strict(spark, data_dir, files)
     out_dir = out_dir or fresh_dir(spark, "month-file-report")
-    reports.write_report(reports.month_report(trips, k), out_dir)
-    return reports.read_report(spark, out_dir, reports.REPORT_COLUMNS)
+    return reports.written_report(reports.month_report(trips, k), out_dir)
 
 
 def yearly_files_report(
-    spark: SparkSession, data_dir: str, files: Sequence[str], k: int = 5, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, files: Sequence[str] | DataFrame, k: int = 5, out_dir: str | None = None
 ) -> DataFrame:
     """The year job: strictly parse the files, report each month of their names on its own.
 
@@ -174,5 +175,16 @@ def yearly_files_report(
     """
     trips = ingest_usage_strict(spark, data_dir, files)
     out_dir = out_dir or fresh_dir(spark, "year-report")
-    reports.write_report(reports.year_report(trips, k), out_dir, by_period=True)
-    return reports.read_report(spark, out_dir, ["period", "month_label", *reports.REPORT_COLUMNS])
+    return reports.written_report(reports.year_report(trips, k), out_dir, by_period=True)
+
+
+def raw_files_report(
+    spark: SparkSession, paths: str | Sequence[str], k: int = 5, encoding: str = UTF8, out_dir: str | None = None
+) -> DataFrame:
+    """The report of each month held by JSON-lines files, straight from their paths.
+
+    A file's month is the first six digits of its name. Any invalid line fails
+    the job before a report is written.
+    """
+    out_dir = out_dir or fresh_dir(spark, "raw-files-report")
+    return reports.written_report(reports.year_report(read_trips(spark, paths, encoding), k), out_dir, by_period=True)

@@ -106,9 +106,15 @@ def write_report(report: DataFrame, path: str, by_period: bool = False) -> None:
     writer.parquet(path)
 
 
-def read_report(spark, path: str, columns) -> DataFrame:
-    """Read a written report back in its column order."""
-    return spark.read.parquet(path).select(*columns)
+def written_report(report: DataFrame, path: str, by_period: bool = False) -> DataFrame:
+    """``report`` written with ``write_report`` and read back in its column order; it may be empty."""
+    write_report(report, path, by_period)
+    return report.sparkSession.read.schema(report.schema).parquet(path).select(*report.columns)
+
+
+def preview(table: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of any study's table, ordered by ``order_by`` (all columns by default), nulls first."""
+    return table.orderBy(*[F.asc_nulls_first(c) for c in order_by or table.columns]).limit(n)
 
 
 def printed_month_report(report: DataFrame) -> DataFrame:

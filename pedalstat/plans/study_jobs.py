@@ -565,16 +565,13 @@ def month_report(
     read back.
     """
     out_dir = out_dir or fresh_dir(spark, "month-report")
-    report = reports.month_report(_month(spark, data_dir, period), k)
-    reports.write_report(report, out_dir)
-    return reports.read_report(spark, out_dir, reports.REPORT_COLUMNS)
+    return reports.written_report(reports.month_report(_month(spark, data_dir, period), k), out_dir)
 
 
 def year_report(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
     """The monthly report of every month in one plan, written partitioned by period."""
     out_dir = out_dir or fresh_dir(spark, "year-report")
-    reports.write_report(reports.year_report(read_trip_usage(spark, data_dir), k), out_dir, by_period=True)
-    return reports.read_report(spark, out_dir, ["period", "month_label", *reports.REPORT_COLUMNS])
+    return reports.written_report(reports.year_report(read_trip_usage(spark, data_dir), k), out_dir, by_period=True)
 
 
 def printed_month_report(spark: SparkSession, data_dir: str, period: int | None = None, k: int = 5) -> DataFrame:
@@ -646,8 +643,7 @@ SELECT * FROM m ORDER BY {", ".join(c + " ASC NULLS FIRST" for c in _PREVIEW_ORD
 
 def ordered_preview(spark: SparkSession, data_dir: str, period: int | None = None, n: int = 20) -> DataFrame:
     """The first n trips of one month in a fixed total order (a top-n, not a sample)."""
-    month = _month(spark, data_dir, period)
-    return month.orderBy(*[F.asc_nulls_first(c) for c in _PREVIEW_ORDER]).limit(int(n))
+    return reports.preview(_month(spark, data_dir, period), n, _PREVIEW_ORDER)
 
 
 DISTINCT_TRIPS_SQL = "SELECT DISTINCT * FROM trip_usage"

@@ -10,9 +10,12 @@ are parsed by Spark's JSON-to-variant parser, never by Python.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,10 +51,19 @@ PARSED_COLUMNS = [
 ]
 INGESTED_COLUMNS = [c for c in PARSED_COLUMNS if c != "valid"]
 TRIP_FIELDS = INGESTED_COLUMNS[2:]
+# Rows as ingests write them; named when reading, since an ingest may have no rows to infer them from.
+INGEST_SCHEMA = (
+    "file_name string, line_no bigint, period int, user_day_code string, bike_id string, origin_station bigint, "
+    "dest_station bigint, travel_time bigint, age_range bigint, user_type bigint, unplug_hour timestamp, "
+    "origin_dock bigint, dest_dock bigint, zip_code string, value binary, reason string, outcome string"
+)
 
 # ISO-8601 instants as delivered: offset written as +0000, +00:00 or Z,
-# optionally with fractional seconds.
-ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX][XX][X]"
+# seconds and their fraction optional.
+ISO_INSTANT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS][XXX][XX][X]"
+
+
+_INVALID = "invalid usage data: "
 
 
 class InvalidDeliveryError(ValueError):
@@ -90,19 +102,18 @@ def _file_table(files: DataFrame, only: DataFrame | None) -> tuple[DataFrame, st
 def decode_usage_lines(lines: DataFrame, files: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """One row per distinct (file_name, line_no) with its text and the encoding applied.
 
-    Copies are removed first: the de-duplication shuffles on (file_name,
-    line_no) after map-side combining, so neither a block of copies nor one
-    large file lands in a single task. A single join against a per-file
-    table (one row per file) then attaches the encoding and, when ``only``
-    names a set of files, keeps just those; adaptive execution broadcasts
+    A join against a per-file table (one row per file) comes first: it attaches
+    the encoding and, when ``only`` names a set of files, keeps just those, so
+    that lines of other files are never shuffled. Adaptive execution broadcasts
     that table when it is small; a file holding a large share of the lines
-    is split across tasks by salting (``pedalstat.operators.skew``).
+    is split across tasks by salting (``pedalstat.operators.skew``). Copies are
+    then removed by (file_name, line_no) after map-side combining, so neither a
+    block of copies nor one large file lands in a single task.
     Latin-1 never fails; invalid UTF-8 sequences become U+FFFD.
     """
-    distinct = lines.dropDuplicates(["file_name", "line_no"])
     table, how = _file_table(files, only)
-    hot = hot_key_hashes(distinct, [["file_name"]])
-    joined = split_join(distinct, table, [("file_name", "_enc_file")], how, hot, key_set=0)
+    hot = hot_key_hashes(lines, [["file_name"]])
+    joined = split_join(lines, table, [("file_name", "_enc_file")], how, hot, key_set=0).dropDuplicates(["file_name", "line_no"])
     latin1 = F.coalesce(F.col("_latin1"), F.lit(False))
     text = F.when(latin1, F.decode(F.col("value"), LATIN1)).otherwise(
         F.make_valid_utf8(F.col("value").cast("string"))
@@ -291,32 +302,37 @@ def parse_effective_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return parse_decoded(decode_usage_lines(lines, files, only=effective_delivery_files(files)))
 
 
-def write_ingest(parsed: DataFrame, out_dir: str) -> None:
-    """Write valid trips and quarantined lines of one parse in a single job.
-
-    The output is partitioned by ``outcome`` ('valid' or 'quarantine'):
-    valid rows keep the typed columns, quarantined rows their raw bytes and
-    reason, so the lines are parsed once for both outputs.
-    """
+def ingest_rows(parsed: DataFrame, *extra: str) -> DataFrame:
+    """Rows of both outcomes of an ingest: valid ones as typed trips, others with their raw bytes and reason."""
     outcome = F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("quarantine"))
-    staged = parsed.select(
+    return parsed.select(
         *INGESTED_COLUMNS,
         F.when(~F.col("valid"), F.col("value")).alias("value"),
         "reason",
+        *extra,
         outcome.alias("outcome"),
     )
-    staged.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
+
+
+def write_ingest(parsed: DataFrame, out_dir: str) -> None:
+    """Write valid trips and quarantined lines of one parse in a single job.
+
+    The output is partitioned by ``outcome`` ('valid' or 'quarantine'), so the
+    lines are parsed once for both.
+    """
+    ingest_rows(parsed).write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
 
 
 def read_ingested_trips(spark: SparkSession, out_dir: str) -> DataFrame:
     """Valid trips written by ``write_ingest``."""
-    return spark.read.parquet(out_dir).where(F.col("outcome") == "valid").select(*INGESTED_COLUMNS)
+    return spark.read.schema(INGEST_SCHEMA).parquet(out_dir).where(F.col("outcome") == "valid").select(*INGESTED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Quarantined lines written by ``write_ingest``: file_name, line_no, value, reason."""
     return (
-        spark.read.parquet(out_dir)
+        spark.read.schema(INGEST_SCHEMA)
+        .parquet(out_dir)
         .where(F.col("outcome") == "quarantine")
         .select("file_name", "line_no", "value", "reason")
     )
@@ -332,32 +348,39 @@ def quarantine_report(quarantine: DataFrame) -> DataFrame:
 def checked_trips(spark: SparkSession, parsed: DataFrame, staging_dir: str) -> DataFrame:
     """Typed trips of parsed lines, or ``InvalidDeliveryError`` if any line is invalid.
 
-    The parse is written once to a staging table under the work folder. A
-    single-row probe of that table (reading only the flag columns) decides
-    validity; only then are the trips returned, so a failed job produces no
-    output and no later filter can skip the check.
+    The trips are written once to a staging table, and an invalid line raises an
+    error inside that write. Spark then drops what its tasks had written, so a
+    failed job leaves no row behind, and no later filter can skip the check.
     """
-    parsed.select(*PARSED_COLUMNS, "reason").write.mode("errorifexists").parquet(staging_dir)
-    staged = spark.read.parquet(staging_dir)
-    first_bad = staged.where(~F.col("valid")).select("file_name", "line_no", "reason").limit(1).collect()
-    if first_bad:
-        row = first_bad[0]
-        where = f"line {row['line_no']} of " if row["line_no"] is not None else ""
-        raise InvalidDeliveryError(f"invalid {where}{row['file_name']} ({row['reason']}); nothing was ingested")
-    return staged.select(*INGESTED_COLUMNS)
+    line = F.coalesce(F.concat(F.lit("line "), F.col("line_no").cast("string"), F.lit(" of ")), F.lit(""))
+    found = F.concat(F.lit(_INVALID), line, F.coalesce("file_name", F.lit("an unnamed file")), F.lit(" ("), F.col("reason"), F.lit(")"))
+    name = F.when(F.col("valid"), F.col("file_name")).otherwise(F.raise_error(found)).alias("file_name")
+    trips = parsed.select(name, *INGESTED_COLUMNS[1:])
+    try:
+        trips.write.mode("errorifexists").parquet(staging_dir)
+    except (PySparkException, Py4JJavaError) as error:
+        invalid = re.search(rf"{_INVALID}.*?\((?:{'|'.join(REASONS)})\)", str(error))
+        if invalid is None:
+            raise
+        raise InvalidDeliveryError(f"{invalid[0]}; nothing was ingested") from error
+    return spark.read.schema(trips.schema).parquet(staging_dir)
 
 
 def ingest_strict(
     spark: SparkSession,
     lines: DataFrame,
     files: DataFrame,
-    file_names: Iterable[str],
+    file_names: Iterable[str] | DataFrame,
     staging_dir: str,
 ) -> DataFrame:
-    """Typed trips of the chosen files; any invalid line fails the whole job."""
-    names = sorted(set(file_names))
-    chosen = lines.where(F.col("file_name").isin(names))
-    return checked_trips(spark, parse_decoded(decode_usage_lines(chosen, files)), staging_dir)
+    """Typed trips of the chosen files; any invalid line fails the whole job.
+
+    ``file_names`` is a list, or for very many files a table with a column
+    ``file_name``. Names without lines add nothing.
+    """
+    if not isinstance(file_names, DataFrame):
+        file_names = spark.createDataFrame([(name,) for name in file_names], "file_name string")
+    return checked_trips(spark, parse_decoded(decode_usage_lines(lines, files, only=file_names)), staging_dir)
 
 
 def unexpected_keys(valid_lines: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ The manifest (one row per delivery) is read as a stream. After each
 micro-batch the newly arrived files are ingested: a file name already seen is
 a re-send and is skipped; a chunk's rows are replaced whenever a higher
 revision arrives, and a lower revision arriving after a higher one is
-ignored. Progress is a table of processed file names; with the stream's own
-checkpoint it lets a stopped job resume without losing or repeating lines.
+ignored. Progress is a table of processed file names, saved with each
+micro-batch; with the stream's own checkpoint it lets a stopped job resume
+without losing or repeating lines. Readers take each chunk's rows only from its
+highest processed revision, so a revision without lines empties its chunk.
 """
 
 from __future__ import annotations
@@ -18,16 +20,20 @@ from pedalstat.sources import deliveries as dv
 from pedalstat.streaming.sources import parquet_stream
 from pedalstat.streaming.trip_streams import run_stream
 
-PROGRESS_SCHEMA = "file_name string, period int, chunk bigint, revision int"
+PROGRESS_SCHEMA = "file_name string, period int, chunk bigint, revision int, batch_id bigint"
 
 
-def _previous_progress(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
-    """Files processed by earlier batches (a replayed batch ignores its own record)."""
+def _all_progress(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every file processed so far, with the batch it came in."""
     path = f"{state_dir}/progress"
     if not path_exists(spark, path):
         return spark.createDataFrame([], PROGRESS_SCHEMA)
-    progress = spark.read.parquet(path)
-    return progress.where(F.col("batch_id") < batch_id).select("file_name", "period", "chunk", "revision")
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(path)
+
+
+def _previous_progress(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
+    """Files processed by earlier batches (a replayed batch ignores its own record)."""
+    return _all_progress(spark, state_dir).where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
 def delivery_batch_writer(spark: SparkSession, lines: DataFrame, state_dir: str):
@@ -60,14 +66,7 @@ def delivery_batch_writer(spark: SparkSession, lines: DataFrame, state_dir: str)
             winners.select(F.col("file_name").alias("_wf"), F.col("chunk").alias("chunk")),
             F.col("file_name") == F.col("_wf"),
         )
-        outcome = F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("quarantine"))
-        staged = tagged.select(
-            *dv.INGESTED_COLUMNS,
-            F.when(~F.col("valid"), F.col("value")).alias("value"),
-            "reason",
-            "chunk",
-            outcome.alias("outcome"),
-        )
+        staged = dv.ingest_rows(tagged, "chunk")
         if winners.limit(1).count() > 0:
             (
                 staged.write.mode("overwrite")
@@ -96,19 +95,22 @@ def resumable_delivery_ingest(
     return read_ingested(spark, state_dir)
 
 
+def _current_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Rows of both outcomes that come from the highest processed revision of their chunk."""
+    progress = _all_progress(spark, state_dir)
+    current = progress.groupBy("period", "chunk").agg(F.max_by("file_name", "revision").alias("file_name"))
+    rows_dir = f"{state_dir}/rows"
+    if not path_exists(spark, rows_dir):
+        return spark.createDataFrame([], f"{dv.INGEST_SCHEMA}, chunk bigint")
+    rows = spark.read.schema(f"{dv.INGEST_SCHEMA}, chunk bigint").parquet(rows_dir)
+    return rows.join(current.select("file_name"), "file_name", "left_semi")
+
+
 def read_ingested(spark: SparkSession, state_dir: str) -> DataFrame:
     """Valid trips held by the incremental ingest state."""
-    return (
-        spark.read.parquet(f"{state_dir}/rows")
-        .where(F.col("outcome") == "valid")
-        .select(*dv.INGESTED_COLUMNS)
-    )
+    return _current_rows(spark, state_dir).where(F.col("outcome") == "valid").select(*dv.INGESTED_COLUMNS)
 
 
 def read_quarantined(spark: SparkSession, state_dir: str) -> DataFrame:
     """Quarantined lines held by the incremental ingest state."""
-    return (
-        spark.read.parquet(f"{state_dir}/rows")
-        .where(F.col("outcome") == "quarantine")
-        .select("file_name", "line_no", "value", "reason")
-    )
+    return _current_rows(spark, state_dir).where(F.col("outcome") == "quarantine").select("file_name", "line_no", "value", "reason")

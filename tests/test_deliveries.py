@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import os
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -113,8 +116,9 @@ def test_strict_ingest_fails_on_any_invalid_line(spark, data_root, work_dir):
     expected = _expected_lines(data_dir)
     bad_file = next(k[0] for k, e in expected.items() if not e["valid"])
     staging = f"{work_dir}/strict"
-    with pytest.raises(dv.InvalidDeliveryError):
+    with pytest.raises(dv.InvalidDeliveryError, match=bad_file):
         dj.ingest_usage_strict(spark, data_dir, [bad_file], staging_dir=staging)
+    assert not [f for _, _, files in os.walk(staging) for f in files if not f.startswith((".", "_"))]
 
 
 def test_strict_ingest_returns_typed_rows_of_clean_files(spark, data_root, work_dir):
@@ -172,3 +176,36 @@ def test_repeated_key_takes_its_last_value(spark):
     keys = dv.unexpected_keys(decoded.withColumn("period", F.lit(202501))).collect()
     assert [(r.key_name, r.n_lines) for r in keys] == [("note", 1)]
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false") == "false"
+
+
+def test_file_jobs_return_no_rows_for_absent_files(spark, data_root, work_dir):
+    data_dir = f"{data_root}/sf0.001"
+    absent = spark.createDataFrame([("202501_usage-999999.jsonl",)], "file_name string")
+    assert dj.ingest_usage_strict(spark, data_dir, absent, f"{work_dir}/strict").count() == 0
+    assert dj.yearly_files_report(spark, data_dir, absent, out_dir=f"{work_dir}/year").count() == 0
+
+
+def test_time_without_seconds_is_an_instant_and_without_offset_is_none(spark):
+    text = ('{"_id":"1","user_day_code":"u","idunplug_station":1,"idplug_station":1,"travel_time":1,"ageRange":1,'
+            '"user_type":1,"unplug_hourTime":"%s"}')  # made up for the test
+    times = ["2025-01-03T08:00Z", "2025-01-03T08:00:00+0000", "2025-01-03T08:00:00", "2025-01-03"]
+    lines = spark.createDataFrame(
+        [("202501_x.jsonl", i, (text % t).encode()) for i, t in enumerate(times)], "file_name string, line_no bigint, value binary"
+    )
+    files = spark.createDataFrame([], "file_name string, encoding string")
+    got = [r.s for r in dv.parse_usage_lines(lines, files).orderBy("line_no").select(F.unix_seconds("unplug_hour").alias("s")).collect()]
+    assert got == [1735891200, 1735891200, None, None]
+
+
+def test_raw_files_are_reported_month_by_month(spark, work_dir):
+    from pedalstat.plans.reports import year_report
+    from tests.fixtures import GOLDEN, trips
+
+    keys = ["user_day_code", "_id", "idunplug_station", "idplug_station", "travel_time", "ageRange", "user_type"]
+    months = {201901: GOLDEN, 201902: GOLDEN[:5]}
+    for month, rows in months.items():
+        with open(f"{work_dir}/{month}_Usage.json", "w") as file:
+            file.writelines(json.dumps(dict(zip(keys, row))) + "\n" for row in rows)
+    got = dj.raw_files_report(spark, [f"{work_dir}/{m}_Usage.json" for m in months], out_dir=f"{work_dir}/report")
+    expected = year_report(trips(spark, months[201901], 201901).union(trips(spark, months[201902], 201902)))
+    assert_same_rows(got.collect(), expected.collect())

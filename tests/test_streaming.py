@@ -148,3 +148,18 @@ def test_resumable_delivery_ingest_equals_quarantine_ingest(spark, data_root, wo
         [(r.file_name, r.line_no, r.reason) for r in read_quarantined(spark, state).collect()],
         [(r.file_name, r.line_no, r.reason) for r in dv.read_quarantine(spark, expected_dir).collect()],
     )
+
+
+def test_revision_without_lines_empties_its_chunk(spark, work_dir):
+    from pedalstat.streaming.delivery_stream import resumable_delivery_ingest
+
+    # Made-up deliveries: a file of one line, then a revision of it that holds none.
+    line = (b'{"_id":"1","user_day_code":"u","idunplug_station":1,"idplug_station":1,"travel_time":1,"ageRange":1,"user_type":1}')
+    lines = spark.createDataFrame([("202501_usage-000001.jsonl", 1, line)], "file_name string, line_no bigint, value binary")
+    counts = []
+    for revision, name in enumerate(["202501_usage-000001.jsonl", "202501_usage-000001.r1.jsonl"]):
+        row = (name, 202501, 1, revision, "UTF-8", 1, datetime(2025, 2, 1 + revision))
+        schema = "file_name string, period int, chunk bigint, revision int, encoding string, declared_lines bigint, delivered_at timestamp"
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{work_dir}/arrivals")
+        counts.append(resumable_delivery_ingest(spark, lines, f"{work_dir}/arrivals", f"{work_dir}/state").count())
+    assert counts == [1, 0]
