@@ -241,13 +241,13 @@ def named_station_rankings(rankings: DataFrame, stations: DataFrame) -> DataFram
     """Station rankings with each station's current name and district.
 
     The station list is a fixed-size dimension (a few hundred rows that do not
-    grow with the trip history), reduced to one row per station before it is
-    broadcast.
+    grow with the trip history), reduced to one row per station before the
+    join.
     """
     names = current_stations(stations).select(
         F.col("station_id").alias("_sid"), "name", "district"
     )
-    joined = rankings.join(F.broadcast(names), F.col("station") == F.col("_sid"), "left")
+    joined = rankings.join(names, F.col("station") == F.col("_sid"), "left")
     return joined.drop("_sid")
 
 
@@ -256,7 +256,7 @@ def dock_usage_by_station(trips: DataFrame, stations: DataFrame, by: Sequence[st
 
     Only known (non-null) stations and docks count as used; ``dock_share`` is
     null where the station list has no dock count. The station list is a
-    fixed-size dimension, reduced to one row per station and broadcast.
+    fixed-size dimension, reduced to one row per station.
     """
     used = (
         trips.where(F.col("origin_station").isNotNull())
@@ -267,7 +267,7 @@ def dock_usage_by_station(trips: DataFrame, stations: DataFrame, by: Sequence[st
         )
     )
     docks = current_stations(stations).select(F.col("station_id").alias("_sid"), "total_docks")
-    joined = used.join(F.broadcast(docks), F.col("station") == F.col("_sid"), "left")
+    joined = used.join(docks, F.col("station") == F.col("_sid"), "left")
     share = F.when(F.col("total_docks") > 0, F.col("n_docks_used") / F.col("total_docks"))
     return joined.select(*by, "station", "n_departures", "n_docks_used", "total_docks", share.alias("dock_share"))
 
@@ -280,7 +280,7 @@ def orphan_station_trips(trips: DataFrame, stations: DataFrame, by: Sequence[str
     """
     counts = station_trip_counts(trips, by).where(F.col("station").isNotNull())
     known = stations.select(F.col("station_id").alias("_sid")).where(F.col("_sid").isNotNull()).distinct()
-    orphans = counts.join(F.broadcast(known), F.col("station") == F.col("_sid"), "left_anti")
+    orphans = counts.join(known, F.col("station") == F.col("_sid"), "left_anti")
     return orphans.select(
         *by, "station", F.col("n_departures").alias("n_as_origin"), F.col("n_arrivals").alias("n_as_destination")
     )
