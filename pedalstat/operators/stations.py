@@ -49,7 +49,7 @@ def station_trip_counts(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _cohort_entries(cohorts: Sequence[str]) -> Column:
-    """Array of (cohort, age_range, station) entries a flagged trip contributes."""
+    """Array of (cohort, age_range, station, travel_time) entries a flagged trip contributes."""
     null_age = F.lit(None).cast("bigint")
     entries = {
         "origin": (F.lit(True), null_age, F.col("origin_station")),
@@ -64,6 +64,7 @@ def _cohort_entries(cohorts: Sequence[str]) -> Column:
             F.lit(c).alias("cohort"),
             entries[c][1].alias("age_range"),
             entries[c][2].alias("station"),
+            F.col("travel_time").alias("travel_time"),
         )
         for c in cohorts
     ]
@@ -74,7 +75,7 @@ def cohort_station_counts(
     trips: DataFrame,
     by: Sequence[str] = (),
     cohorts: Sequence[str] = tuple(COHORTS),
-    flagged: DataFrame | None = None,
+    durations: bool = False,
 ) -> DataFrame:
     """Trips per station for each study cohort in one pass and one shuffle.
 
@@ -82,12 +83,14 @@ def cohort_station_counts(
     'destination', 'round_trip', 'path' and 'age' (per band) by destination.
     Map-side partial aggregation collapses the unfolded rows before the
     shuffle, so the shuffle carries at most one row per task and key.
+    ``durations`` adds ``n_timed``, the trips with a known duration, and
+    ``seconds``, their sum, from which the mean of any set of stations follows.
     """
-    if flagged is None:
-        needs_flags = any(c in ("round_trip", "path") for c in cohorts)
-        flagged = flag_cohorts(trips, by) if needs_flags else trips
+    needs_flags = any(c in ("round_trip", "path") for c in cohorts)
+    flagged = flag_cohorts(trips, by) if needs_flags else trips
     entries = flagged.select(*by, F.inline(_cohort_entries(cohorts)))
-    return entries.groupBy(*by, "cohort", "age_range", "station").agg(F.count(F.lit(1)).alias("n_trips"))
+    timed = [F.count("travel_time").alias("n_timed"), F.sum("travel_time").alias("seconds")] if durations else []
+    return entries.groupBy(*by, "cohort", "age_range", "station").agg(F.count(F.lit(1)).alias("n_trips"), *timed)
 
 
 def rank_stations(counts: DataFrame, keys: Sequence[str], k: int | None = 5) -> DataFrame:
@@ -115,9 +118,13 @@ def rank_stations(counts: DataFrame, keys: Sequence[str], k: int | None = 5) ->
     return ranked.select(*keys, "station", "n_trips", F.inline(directions))
 
 
-def station_rankings(trips: DataFrame, k: int = 5, by: Sequence[str] = (), flagged: DataFrame | None = None) -> DataFrame:
+def station_rankings(trips: DataFrame, k: int = 5, by: Sequence[str] = ()) -> DataFrame:
     """The twenty rankings (five cohorts, six bands, two directions) of k stations."""
-    counts = cohort_station_counts(trips, by, flagged=flagged)
+    return rank_cohorts(cohort_station_counts(trips, by), k, by)
+
+
+def rank_cohorts(counts: DataFrame, k: int = 5, by: Sequence[str] = ()) -> DataFrame:
+    """``station_rankings`` from the table of ``cohort_station_counts``."""
     ranked = rank_stations(counts, [*by, "cohort", "age_range"], k)
     return ranked.select(*by, "cohort", "age_range", "direction", "rank", "station", "n_trips")
 

@@ -146,6 +146,22 @@ def upsert_deliveries_into_trips(spark: SparkSession, data_dir: str, history_dir
     return history.read_history(spark, history_dir)
 
 
+def refresh_reports_after_delivery(
+    spark: SparkSession, data_dir: str, k: int = 5, history_dir: str | None = None, report_dir: str | None = None
+) -> DataFrame:
+    """Take deliveries through to republished figures, shown before and after for each delivered month.
+
+    Invalid lines go to the quarantine of the ingest. With ``history_dir`` and
+    ``report_dir`` the history and the report table there are updated in
+    place; without them both are first written to fresh work folders.
+    """
+    if history_dir is None:
+        history_dir = fresh_dir(spark, "history")
+        history.write_history(read_trip_usage(spark, data_dir), history_dir)
+    delivered = ingest_usage_quarantine(spark, data_dir)
+    return history.refresh_report(spark, delivered, history_dir, report_dir or fresh_dir(spark, "report"), k)
+
+
 def ingest_usage_strict(spark: SparkSession, data_dir: str, files: Sequence[str] | DataFrame, staging_dir: str | None = None) -> DataFrame:
     """Typed trips of the chosen files; fails with no output on any invalid line."""
     lines, manifest = _feed(spark, data_dir)

@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalstat.functions.columns import TRIP_COLUMNS
-from pedalstat.plans.reports import year_report
-from pedalstat.workspace import path_exists
+from pedalstat.plans.reports import changed_figures, write_report, year_report
+from pedalstat.workspace import path_exists, saved
+
+REPORT_SCHEMA = (
+    "period int, month_label string, section string, metric string, age_range bigint, rank int, station bigint, value double"
+)
 
 
 def write_history(trips: DataFrame, path: str) -> None:
@@ -43,6 +47,25 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*TRIP_COLUMNS)
 
 
+def refresh_report(spark: SparkSession, delivered: DataFrame, history_dir: str, report_dir: str, k: int = 5) -> DataFrame:
+    """Merge delivered months into the history and its report; returns their figures before and after.
+
+    ``report_dir`` holds the year report of the history; it is written first
+    where there is none. Only the delivered months are reported again and
+    rewritten, so a second run with the same rows changes nothing. The list of
+    delivered months is one small value per month.
+    """
+    if not path_exists(spark, report_dir):
+        write_report(year_report(read_history(spark, history_dir), k), report_dir, by_period=True)
+    months = [r[0] for r in delivered.select("period").distinct().collect()]
+    report = spark.read.schema(REPORT_SCHEMA).parquet(report_dir)
+    before = saved(report.where(F.col("period").isin(months)), "figures_before")
+    upsert_periods(delivered, history_dir)
+    after = saved(year_report(read_history(spark, history_dir).where(F.col("period").isin(months)), k), "figures_after")
+    after.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(report_dir)
+    return changed_figures(before, after)
+
+
 def resumable_year_report(
     spark: SparkSession,
     trips: DataFrame,
@@ -97,6 +120,7 @@ def read_report(spark: SparkSession, state_dir: str) -> DataFrame:
 __all__ = [
     "read_history",
     "read_report",
+    "refresh_report",
     "resumable_year_report",
     "upsert_periods",
     "write_history",

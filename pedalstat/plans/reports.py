@@ -2,17 +2,16 @@
 
 A report row has ``section``, ``metric``, ``age_range``, ``rank``,
 ``station`` and ``value``; keys that do not apply are null. The statistics
-(round trips, paths, six age bands) come from a single aggregation over the
-flagged trips, and the twenty station rankings from a single count table, so
-a whole history is reported by one plan grouped by ``period`` instead of a
-loop over months.
+(round trips, paths, six age bands) and the twenty station rankings come from
+one table of station counts, so a whole history is reported by one pass
+grouped by ``period`` instead of a loop over months.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalstat.functions.columns import (
@@ -23,10 +22,23 @@ from pedalstat.functions.columns import (
     month_label,
     previous_period,
 )
-from pedalstat.operators.ages import band_aggregates, band_rows
-from pedalstat.operators.paths import flag_cohorts
-from pedalstat.operators.stations import station_rankings
-
+from pedalstat.operators.ages import age_band_trips, band_aggregates, band_rows
+from pedalstat.operators.paths import flag_cohorts, path_trips, path_user_bike_lists
+from pedalstat.operators.round_trips import round_trip_bikes_by_user, round_trip_summary, round_trips
+from pedalstat.operators.stations import arrivals, cohort_station_counts, departures, rank_cohorts
+from pedalstat.workspace import saved
+
+#: Rows that a preview of one month's studies shows of each result.
+PREVIEW_ROWS = {
+    "trips": 1,
+    "departures": 10,
+    "arrivals": 10,
+    "round_trips": 2,
+    "round_trip_bikes_by_user": 10,
+    "path_trips": 1,
+    "path_users": 1,
+    **{f"age_{code}": 1 for code in AGE_CODES},
+}
 REPORT_COLUMNS = ["section", "metric", "age_range", "rank", "station", "value"]
 
 
@@ -41,34 +53,22 @@ def _stat(section: str, metric: str, value: Column, age_range: int | None = None
     )
 
 
-def study_statistics(flagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group with round-trip, path and per-band statistics."""
-    rt = F.col("is_round_trip")
-    path = F.col("is_path")
-    tt = F.col("travel_time")
-    return flagged.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(rt).alias("rt_n"),
-        F.count_distinct(F.when(rt, F.struct("user_day_code"))).alias("rt_users"),
-        mean_minutes(F.when(rt, tt)).alias("rt_m"),
-        F.count_if(path).alias("path_n"),
-        mean_minutes(F.when(path, tt)).alias("path_m"),
-        *band_aggregates(),
-    )
+def study_statistics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Report rows of the trip counts and mean durations, from station counts with durations."""
 
+    def figures(section: str, cohort: str, code: int | None = None) -> list[Column]:
+        hit = (F.col("cohort") == cohort) & F.col("age_range").eqNullSafe(F.lit(code))
+        total = lambda c: F.sum(F.when(hit, F.col(c)))
+        minutes = F.try_divide(total("seconds"), total("n_timed")) / F.lit(60)
+        return [
+            _stat(section, "n_trips", F.coalesce(total("n_trips"), F.lit(0)), code),
+            _stat(section, "mean_minutes", F.coalesce(minutes, F.lit(0.0)), code),
+        ]
 
-def _statistic_rows() -> Column:
-    stats = [
-        _stat("round_trip", "n_trips", F.col("rt_n")),
-        _stat("round_trip", "n_users", F.col("rt_users")),
-        _stat("round_trip", "mean_minutes", F.col("rt_m")),
-        _stat("path", "n_trips", F.col("path_n")),
-        _stat("path", "mean_minutes", F.col("path_m")),
-    ]
+    rows = figures("round_trip", "round_trip") + figures("path", "path")
     for code in AGE_CODES:
-        stats.append(_stat("age", "n_trips", F.col(f"a{code}_n"), code))
-        stats.append(_stat("age", "mean_minutes", F.col(f"a{code}_m"), code))
-    return F.array(*stats)
+        rows += figures("age", "age", code)
+    return counts.groupBy(*by).agg(F.array(*rows).alias("rows")).select(*by, F.inline("rows"))
 
 
 def month_report(trips: DataFrame, k: int = 5, by: Sequence[str] = ()) -> DataFrame:
@@ -77,10 +77,13 @@ def month_report(trips: DataFrame, k: int = 5, by: Sequence[str] = ()) -> DataFr
     With ``by=()`` the whole input is one month: the statistics always appear
     (zeros for empty cohorts); with ``by=("period",)`` every month is reported
     on its own rows only.
+
+    The cohorts' station counts are written once, a few rows for each station
+    and month; all figures but the number of users are sums over them.
     """
-    flagged = flag_cohorts(trips, by)
-    stats = study_statistics(flagged, by).select(*by, F.inline(_statistic_rows()))
-    rankings = station_rankings(trips, k, by, flagged=flagged).select(
+    counts = saved(cohort_station_counts(trips, by, durations=True), "station_counts")
+    users = round_trip_summary(trips, by).select(*by, F.inline(F.array(_stat("round_trip", "n_users", F.col("n_users")))))
+    rankings = rank_cohorts(counts, k, by).select(
         *by,
         F.col("cohort").alias("section"),
         F.col("direction").alias("metric"),
@@ -89,7 +92,7 @@ def month_report(trips: DataFrame, k: int = 5, by: Sequence[str] = ()) -> DataFr
         "station",
         F.col("n_trips").cast("double").alias("value"),
     )
-    return stats.unionByName(rankings)
+    return study_statistics(counts, by).unionByName(users).unionByName(rankings)
 
 
 def year_report(trips: DataFrame, k: int = 5) -> DataFrame:
@@ -117,6 +120,45 @@ def preview(table: DataFrame, n: int = 20, order_by: Sequence[str] | None = None
     return table.orderBy(*[F.asc_nulls_first(c) for c in order_by or table.columns]).limit(n)
 
 
+def study_previews(trips: DataFrame, n: Mapping[str, int] = PREVIEW_ROWS) -> DataFrame:
+    """The first rows of each intermediate result of one month's studies, as one table.
+
+    ``n`` says how many rows of each result to show; those left out show none.
+    Rows are ordered by the shown columns, nulls first. Columns that a result
+    does not show are null. Each result is cut to its first rows before their
+    positions are numbered.
+    """
+    shown = ["user_day_code", "bike_id", "origin_station", "dest_station", "travel_time", "age_range", "user_type"]
+    results = {
+        "trips": trips.select(*shown),
+        "departures": departures(trips),
+        "arrivals": arrivals(trips),
+        "round_trips": round_trips(trips).select(*shown),
+        "round_trip_bikes_by_user": round_trip_bikes_by_user(trips),
+        "path_trips": path_trips(trips).select(*shown),
+        "path_users": path_user_bike_lists(trips),
+        **{f"age_{code}": age_band_trips(trips, code).select(*shown) for code in AGE_CODES},
+    }
+    types = {**{c: trips.schema[c].dataType for c in shown}, "bike_ids": "array<string>"}
+    first = None
+    for name, rows in results.items():
+        columns = [F.col(c) if c in rows.columns else F.lit(None).cast(t).alias(c) for c, t in types.items()]
+        part = preview(rows, n.get(name, 0), [c for c in shown if c in rows.columns]).select(F.lit(name).alias("result"), *columns)
+        first = part if first is None else first.unionByName(part)
+    position = F.row_number().over(Window.partitionBy("result").orderBy(*[F.asc_nulls_first(c) for c in shown]))
+    return first.select("result", position.alias("position"), *types)
+
+
+def changed_figures(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every figure of two report tables side by side; null where one of them lacks it."""
+    keys = ["period", "section", "metric", "age_range", "rank"]
+    both = before.select(*keys, "station", "value", F.lit("old").alias("side")).union(
+        after.select(*keys, "station", "value", F.lit("new").alias("side"))
+    )
+    picked = [F.max(F.when(F.col("side") == s, F.col(c))).alias(f"{s}_{c}") for s in ("old", "new") for c in ("station", "value")]
+    return both.groupBy(*keys).agg(*picked)
+
+
 def printed_month_report(report: DataFrame) -> DataFrame:
     """Report rows as display text: two-decimal means, integer counts, band names."""
     value_text = F.when(F.col("metric") == "mean_minutes", format_minutes("value")).otherwise(
@@ -139,8 +181,8 @@ def printed_month_report(report: DataFrame) -> DataFrame:
 def month_over_month_summary(trips: DataFrame) -> DataFrame:
     """One line per period: trips, round-trip and path studies, change from the previous month.
 
-    The previous month is found by an equi-join on the calendar-previous
-    period over the per-period summary (one row per month).
+    The previous month's count comes from a window over the finished summary,
+    one row per month; a month whose calendar predecessor is missing has none.
     """
     flagged = flag_cohorts(trips, ["period"])
     rt = F.col("is_round_trip")
@@ -153,10 +195,11 @@ def month_over_month_summary(trips: DataFrame) -> DataFrame:
         F.count_if(path).alias("n_path_trips"),
         mean_minutes(F.when(path, tt)).alias("path_mean_minutes"),
     )
-    prev = summary.select(F.col("period").alias("_prev_period"), F.col("n_trips").alias("_prev_trips"))
-    joined = summary.join(prev, previous_period("period") == F.col("_prev_period"), "left")
-    change = 100.0 * (F.col("n_trips") - F.col("_prev_trips")) / F.col("_prev_trips")
-    return joined.select(
+    months = Window.orderBy("period")
+    follows = F.lag("period").over(months) == previous_period("period")
+    before = F.when(follows, F.lag("n_trips").over(months))
+    change = 100.0 * (F.col("n_trips") - before) / before
+    return summary.select(
         "period",
         "n_trips",
         "n_round_trips",

@@ -9,6 +9,8 @@ tables; the test suite runs them in DuckDB and compares.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -646,6 +648,11 @@ def ordered_preview(spark: SparkSession, data_dir: str, period: int | None = Non
     return reports.preview(_month(spark, data_dir, period), n, _PREVIEW_ORDER)
 
 
+def study_previews(spark: SparkSession, data_dir: str, period: int | None = None, n: Mapping[str, int] | None = None) -> DataFrame:
+    """The first rows of every intermediate result of one month's studies; ``n`` changes how many."""
+    return reports.study_previews(_month(spark, data_dir, period), {**reports.PREVIEW_ROWS, **(n or {})})
+
+
 DISTINCT_TRIPS_SQL = "SELECT DISTINCT * FROM trip_usage"
 
 

@@ -25,8 +25,11 @@ def read_usage_text(spark: SparkSession, paths: str | Sequence[str], encoding: s
     if name not in (UTF8, LATIN1):
         raise ValueError(f"unsupported encoding {encoding!r}; expected UTF-8 or ISO-8859-1")
     sources = [paths] if isinstance(paths, str) else list(paths)
+    # A month written as a folder of parts is named by the folder.
+    named = F.regexp_extract("_metadata.file_path", r"/([0-9]{6}[^/]*)(?:/[^/]*)?$", 1)
     raw = spark.read.text(sources).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").cast("binary").alias("value")
+        F.coalesce(F.nullif(named, F.lit("")), F.col("_metadata.file_name")).alias("file_name"),
+        F.col("value").cast("binary").alias("value"),
     )
     text = F.decode("value", LATIN1) if name == LATIN1 else F.make_valid_utf8(F.col("value").cast("string"))
     return raw.select(
@@ -51,8 +54,8 @@ def read_trips(
 ) -> DataFrame:
     """Typed trips of one or many monthly JSON-lines files; any invalid line fails the job.
 
-    ``period`` comes from the first six digits of each file's name, so many
-    months read at once stay apart. A blank line, a line that is not one JSON
+    ``period`` comes from the first six digits of each file's name, or of its
+    folder's, so many months read at once stay apart. A blank line, a line that is not one JSON
     object, a missing required key or a wrongly typed value raises
     ``InvalidDeliveryError`` before anything is returned.
     """

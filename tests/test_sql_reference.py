@@ -9,6 +9,7 @@ import pytest
 
 from pedalstat.plans import analysis_jobs as aj
 from pedalstat.plans import delivery_jobs as dj
+from pedalstat.plans import planning_jobs as pj
 from pedalstat.plans import study_jobs as sj
 from pedalstat.streaming import jobs as stj
 from tests.conftest import assert_same_rows, duck
@@ -54,6 +55,9 @@ CASES = [
     (sj.distinct_trips, sj.DISTINCT_TRIPS_SQL),
     (sj.late_rows, sj.LATE_ROWS_SQL),
     (sj.trip_quality_by_period, sj.TRIP_QUALITY_BY_PERIOD_SQL),
+    (pj.station_restocking_plan, pj.STATION_RESTOCKING_PLAN_SQL),
+    (pj.bike_service_history, pj.BIKE_SERVICE_HISTORY_SQL),
+    (pj.trips_with_station_details, pj.TRIPS_WITH_STATION_DETAILS_SQL),
     (dj.effective_delivery_files, dj.EFFECTIVE_DELIVERY_FILES_SQL),
     (dj.file_completeness_check, dj.FILE_COMPLETENESS_CHECK_SQL),
     (dj.revision_diff, dj.REVISION_DIFF_SQL),
