@@ -23,7 +23,7 @@ from pedalstat.workspace import saved
 LEAST_COSINE = 0.9
 DEGREE = 24
 BUILD_BEAM = 48
-BEAM = 48
+BEAM = 12
 LAYER = 16
 #: Diverse neighbours first, then the nearest of the others.
 RELAXATIONS = (1.0, 1e3)
