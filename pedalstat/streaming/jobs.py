@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pedalstat.plans.reports import REPORT_COLUMNS, year_report
 from pedalstat.workspace import fresh_dir
 from pedalstat.sources.tables import read_usage_lines
 from pedalstat.streaming import delivery_stream, trip_streams as ts
@@ -56,6 +57,15 @@ def _maintained(
     return spark.read.parquet(result_dir)
 
 
+def _by_month(
+    spark: SparkSession, source: str, state_dir: str, part_of, result_of, columns: list[str], max_files_per_trigger: int | None
+) -> DataFrame:
+    trips = parquet_stream(spark, source, max_files_per_trigger)
+    writer = ts.monthly_writer(spark, state_dir, part_of, result_of)
+    ts.run_stream(trips, writer, f"{state_dir}/checkpoint", output_mode="append")
+    return spark.read.parquet(f"{state_dir}/result").select(*columns)
+
+
 def stream_station_counts(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -71,8 +81,9 @@ def stream_round_trip_summary(
 ) -> DataFrame:
     """Per-month round-trip count, exact distinct users and mean minutes from the trip stream."""
     state_dir = _state(spark, state_dir, "stream-round-trips")
-    return _maintained(
-        spark, _trip_table(data_dir), state_dir, ts.round_trip_state, ts.round_trip_result, max_files_per_trigger
+    columns = ["period", "n_trips", "n_users", "mean_minutes"]
+    return _by_month(
+        spark, _trip_table(data_dir), state_dir, ts.round_trip_sums, ts.round_trip_result, columns, max_files_per_trigger
     )
 
 
@@ -103,7 +114,8 @@ def stream_path_summary(
 ) -> DataFrame:
     """Per-month path-trip count and mean minutes, revised as new rows disqualify users."""
     state_dir = _state(spark, state_dir, "stream-paths")
-    return _maintained(spark, _trip_table(data_dir), state_dir, ts.path_state, ts.path_result, max_files_per_trigger)
+    columns = ["period", "n_trips", "mean_minutes"]
+    return _by_month(spark, _trip_table(data_dir), state_dir, ts.path_sums, ts.path_result, columns, max_files_per_trigger)
 
 
 def stream_month_report(
@@ -115,11 +127,9 @@ def stream_month_report(
 ) -> DataFrame:
     """The report of every month, each month's block rewritten when its rows change."""
     state_dir = _state(spark, state_dir, "stream-month-report")
-    trips = parquet_stream(spark, _trip_table(data_dir), max_files_per_trigger)
-    writer = ts.month_report_writer(spark, state_dir, k)
-    ts.run_stream(trips, writer, f"{state_dir}/checkpoint", output_mode="append")
-    cols = ["period", "month_label", "section", "metric", "age_range", "rank", "station", "value"]
-    return spark.read.parquet(f"{state_dir}/report").select(*cols)
+    columns = ["period", "month_label", *REPORT_COLUMNS]
+    report = lambda trips: year_report(trips, k)
+    return _by_month(spark, _trip_table(data_dir), state_dir, lambda trips: trips, report, columns, max_files_per_trigger)
 
 
 def stream_hourly_departures_watermark(

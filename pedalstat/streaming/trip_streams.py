@@ -1,11 +1,12 @@
 """Study results kept current while trip records stream in.
 
-Each query keeps its running state in Spark's checkpointed state store (a
-streaming aggregation) and, after every micro-batch, derives the exact
-result from the complete state in ``foreachBatch`` and rewrites the result
-table. Replaying a batch after a restart rewrites the same table, so nothing
-is counted twice. Rows may arrive in any order and batching; late rows of an
-earlier month update that month.
+Studies with a few rows of state for each month and station keep it in Spark's
+checkpointed state store (a streaming aggregation) and rewrite the whole result
+after every micro-batch. Studies whose state grows with the users land each
+batch's partial sums by month instead, and derive anew only the months that a
+batch touched. Replaying a batch after a restart rewrites the same files, so
+nothing is counted twice. Rows may arrive in any order and batching; late rows
+of an earlier month update that month.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from pedalstat.functions.columns import age_label, age_name, same_station
 from pedalstat.operators.ages import band_rows
+from pedalstat.operators.skew import hot_key_hashes, split_join
 from pedalstat.operators.stations import station_sides
-from pedalstat.plans.reports import year_report
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -69,11 +70,14 @@ def station_counts_result(state: DataFrame) -> DataFrame:
 # Round-trip summary ----------------------------------------------------------
 
 
-def round_trip_state(trips: DataFrame) -> DataFrame:
-    """Running counts per (period, round-trip user); one key per period holds the other rows.
+ROUND_TRIP_SUMS = ["_n", "_sum", "_cnt"]
 
-    Exact distinct counting needs one state key per distinct round-trip user
-    and month, the smallest exact state.
+
+def round_trip_sums(trips: DataFrame) -> DataFrame:
+    """Sums per (period, round-trip user); one key per period holds the other rows.
+
+    Exact distinct counting needs one key per distinct round-trip user and
+    month.
     """
     rt = same_station()
     return trips.groupBy(
@@ -85,9 +89,10 @@ def round_trip_state(trips: DataFrame) -> DataFrame:
     )
 
 
-def round_trip_result(state: DataFrame) -> DataFrame:
+def round_trip_result(parts: DataFrame) -> DataFrame:
+    """The summary of each month from the sums of its batches."""
     rt = F.col("_rt")
-    return state.groupBy("period").agg(
+    return added_up(parts, ROUND_TRIP_SUMS).groupBy("period").agg(
         F.coalesce(F.sum(F.when(rt, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_trips"),
         F.count_if(rt).cast("bigint").alias("n_users"),
         F.coalesce(
@@ -146,12 +151,15 @@ def top_origins_result(k: int) -> Callable[[DataFrame], DataFrame]:
 # Path summary ----------------------------------------------------------------
 
 
-def path_state(trips: DataFrame) -> DataFrame:
-    """Running counts per (period, user, bike): all trips, round trips and duration sums.
+PATH_SUMS = ["_n", "_rt", "_sum", "_cnt"]
+
 
-    A later round trip on another bike can disqualify a user, so the state
-    keeps every (user, bike) pair of the month; path users and path trips are
-    re-derived from it after each batch.
+def path_sums(trips: DataFrame) -> DataFrame:
+    """Sums per (period, user, bike): all trips, round trips and durations.
+
+    A later round trip on another bike can disqualify a user, so every (user,
+    bike) pair of a month is kept, and its path users and path trips are
+    derived anew when a batch touches the month.
     """
     return trips.groupBy("period", "user_day_code", "bike_id").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -161,9 +169,11 @@ def path_state(trips: DataFrame) -> DataFrame:
     )
 
 
-def path_result(state: DataFrame) -> DataFrame:
+def path_result(parts: DataFrame) -> DataFrame:
+    """The summary of each month from the sums of its batches; pairs of a hot user or bike are split over tasks."""
+    pairs = added_up(parts, PATH_SUMS)
     users = (
-        state.groupBy("period", "user_day_code")
+        pairs.groupBy("period", "user_day_code")
         .agg(
             F.count_if(F.col("_rt") > 0).alias("_rt_bikes"),
             F.max_by("bike_id", F.col("_rt") > 0).alias("_bike"),
@@ -174,9 +184,9 @@ def path_result(state: DataFrame) -> DataFrame:
     bike_keys = users.select(F.col("period").alias("_bp"), F.col("_bike").alias("_bb")).distinct().withColumn(
         "_b_ok", F.lit(True)
     )
-    joined = state.join(
-        user_keys, (F.col("period") == F.col("_up")) & F.col("user_day_code").eqNullSafe(F.col("_uu")), "left"
-    ).join(bike_keys, (F.col("period") == F.col("_bp")) & F.col("bike_id").eqNullSafe(F.col("_bb")), "left")
+    hot = hot_key_hashes(pairs, [["user_day_code", "period"], ["bike_id", "period"]])
+    joined = split_join(pairs, user_keys, [("user_day_code", "_uu"), ("period", "_up")], "left", hot, key_set=0)
+    joined = split_join(joined, bike_keys, [("bike_id", "_bb"), ("period", "_bp")], "left", hot, key_set=1)
     hit = F.coalesce(F.col("_u_ok") & F.col("_b_ok"), F.lit(False))
     return joined.groupBy("period").agg(
         F.coalesce(F.sum(F.when(hit, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_trips"),
@@ -186,32 +196,44 @@ def path_result(state: DataFrame) -> DataFrame:
     )
 
 
-# Month report ----------------------------------------------------------------
+# Months derived anew ---------------------------------------------------------
+
+
+def added_up(parts: DataFrame, sums: list[str]) -> DataFrame:
+    """Rows of partial ``sums`` with those of equal keys added up."""
+    keys = [c for c in parts.columns if c not in sums]
+    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
 
-def month_report_writer(spark: SparkSession, state_dir: str, k: int) -> BatchWriter:
-    """Land each batch's rows, then recompute and replace the report of the months it touched.
+def monthly_writer(
+    spark: SparkSession,
+    state_dir: str,
+    part_of: Callable[[DataFrame], DataFrame],
+    result_of: Callable[[DataFrame], DataFrame],
+) -> BatchWriter:
+    """Land ``part_of`` each batch, then derive and replace the result of the months it touched.
 
-    Landed rows are written under their batch id (a replayed batch overwrites
-    its own folder) and partitioned by period, so recomputing a month reads
-    only that month's partitions. The report is replaced per month with
-    dynamic partition overwrite.
+    Parts are written under their batch id (a replayed batch overwrites its
+    own folder) and partitioned by period, so deriving a month reads only that
+    month's partitions. The result is replaced per month with dynamic
+    partition overwrite.
     """
     landed = f"{state_dir}/landed"
-    report = f"{state_dir}/report"
+    result = f"{state_dir}/result"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("period").parquet(f"{landed}/batch_id={batch_id}")
+        path = f"{landed}/batch_id={batch_id}"
+        part_of(batch).write.mode("overwrite").partitionBy("period").parquet(path)
         touched = [r[0] for r in batch.select("period").distinct().collect()]
         if not touched:
             return
-        rows = spark.read.parquet(landed).where(F.col("period").isin(touched)).drop("batch_id")
+        parts = spark.read.parquet(landed).where(F.col("period").isin(touched)).drop("batch_id")
         (
-            year_report(rows, k)
+            result_of(parts)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("period")
-            .parquet(report)
+            .parquet(result)
         )
 
     return write
