@@ -3,9 +3,10 @@
 Each shard's vectors stand in layers: the lowest holds all, every next one a sixteenth
 of the one below. A search enters at the top and takes what it finds as the start for
 the next layer. All vectors ask all shards for what lies within the least cosine. A beam
-that ends within it was too narrow and is widened, and for a sample of each batch the
-shard is compared in full: unless the beams have found those links too, all are widened
-and the batch asks again. Links are verified in double precision.
+that ends within it was too narrow and is widened. Rows of each batch are drawn and
+compared with the whole shard until enough of them have a partner there; unless the
+beams find the partners of those rows too, all are widened. Links are verified in double
+precision.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ LAYER = 16
 #: Diverse neighbours first, then the nearest of the others.
 RELAXATIONS = (1.0, 1e3)
 LARGEST_STEP = 2048
+#: Rows with a partner in the shard that an audit needs, none of them with more than ``FEW``: large groups are found easily.
 AUDITED = 64
+FEW = 4
 LEAST_RECALL = 0.99
 BLOCK = 512
 
@@ -72,7 +75,7 @@ class LayeredGraph:
         pairs, open_ = [], np.arange(len(queries))
         starts = self._below(queries) if self.layers else None
         while len(open_):
-            if starts is None or width * 4 > len(self.vectors):
+            if starts is None or self.compares(width):
                 pairs += [(open_[a : a + BLOCK][q], row) for a in range(0, len(open_), BLOCK) for q, row in [self.compared(queries[open_[a : a + BLOCK]], least)]]
                 break
             found, near = beam_search(self.vectors, self.layers[-1], queries[open_], starts[open_], width)
@@ -82,6 +85,10 @@ class LayeredGraph:
             open_, width = open_[narrow], width * 2
         return tuple(np.concatenate(c) for c in zip(*pairs)) if pairs else (np.zeros(0, np.int64),) * 2
 
+    def compares(self, width: int) -> bool:
+        """Whether a beam would hold so much of the shard that queries are compared with all of it."""
+        return width * 4 > len(self.vectors)
+
     def _below(self, queries: np.ndarray) -> np.ndarray:
         starts = nearest_of(self.vectors, self.top, queries, 4)
         for links in self.layers[:-1]:
@@ -119,21 +126,17 @@ class _Links:
 
     def answer(self, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
         exact = _unit(vectors)
-        queries, near = exact.astype(np.float32), self.least - 1e-5
-        audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(np.int64))
-        right = len(self.graph.compared(queries[audited], near)[0])
-        while True:
-            query, row = self.graph.within(queries, near, self.width)
-            if np.isin(query, audited).sum() >= LEAST_RECALL * right:
-                break
-            self.width *= 2
-        other = ids[query] != self.ids[row]
-        query, row = query[other], row[other]
-        holds = np.concatenate(
-            [np.zeros(0, bool)]
-            + [np.einsum("ad,ad->a", exact[query[a : a + 65536]], self.exact[row[a : a + 65536]]) >= self.least for a in range(0, len(query), 65536)]
-        )
-        query, row = query[holds], row[holds]
+        order = np.random.default_rng(0).permutation(len(ids))
+        pairs, partners, done = [], np.zeros(len(ids), np.int64), 0
+        while done < len(order) and ((partners > 0) & (partners <= FEW)).sum() < AUDITED:
+            rows = order[done : done + BLOCK]
+            pairs.append(self._linked(ids, exact, rows, None))
+            partners += np.bincount(pairs[-1][0], minlength=len(ids))
+            done += len(rows)
+        if done < len(order):
+            self._widen(ids, exact, partners)
+            pairs.append(self._linked(ids, exact, order[done:], self.width))
+        query, row = (np.concatenate(c) for c in zip(*pairs))
         counts = np.bincount(query, weights=self.rows[row], minlength=len(ids)).astype(np.int64)
         linked = np.flatnonzero(counts)
         end, to = forest(ids[query], self.ids[row])
@@ -141,6 +144,29 @@ class _Links:
         columns = (np.concatenate([ids[linked], end]), np.concatenate([ids[linked], to]), np.concatenate([counts[linked], np.zeros(len(end), np.int64)]))
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["node", "other", "links"])
 
+    def _widen(self, ids: np.ndarray, exact: np.ndarray, partners: np.ndarray) -> None:
+        """Widens the beam until it finds the ``partners`` counted for the audited rows, as a share of each row's own."""
+        few, many = np.flatnonzero((partners > 0) & (partners <= FEW)), np.flatnonzero(partners > FEW)[:AUDITED]
+        for rows in (few, many):
+            while len(rows) and not self.graph.compares(self.width):
+                found = np.bincount(self._linked(ids, exact, rows, self.width)[0], minlength=len(ids))
+                if (found[rows] / partners[rows]).mean() >= LEAST_RECALL:
+                    break
+                self.width *= 2
+
+    def _linked(self, ids: np.ndarray, exact: np.ndarray, rows: np.ndarray, width: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """``(query, row)`` of the links of some queries to other vectors; without a ``width`` by comparing every vector."""
+        queries, near = exact[rows].astype(np.float32), self.least - 1e-5
+        query, row = self.graph.compared(queries, near) if width is None else self.graph.within(queries, near, width)
+        query = rows[query]
+        other = ids[query] != self.ids[row]
+        query, row = query[other], row[other]
+        holds = np.concatenate(
+            [np.zeros(0, bool)]
+            + [np.einsum("ad,ad->a", exact[query[a : a + 65536]], self.exact[row[a : a + 65536]]) >= self.least for a in range(0, len(query), 65536)]
+        )
+        return query[holds], row[holds]
+
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     vectors = vectors.astype(np.float64)
