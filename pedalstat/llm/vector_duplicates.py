@@ -24,7 +24,7 @@ from pedalstat.workspace import saved
 LEAST_COSINE = 0.9
 DEGREE = 24
 BUILD_BEAM = 48
-BEAM = 12
+BEAM = 48
 LAYER = 16
 #: Diverse neighbours first, then the nearest of the others.
 RELAXATIONS = (1.0, 1e3)
@@ -70,7 +70,7 @@ class LayeredGraph:
         """``(query, row)`` of all pairs found with an inner product of at least ``least``.
 
         A query whose beam ends within that range asks again with a wider one; where a
-        beam would hold much of the shard, the query is compared with all of it.
+        beam would cost more than that, the query is compared with the whole shard.
         """
         pairs, open_ = [], np.arange(len(queries))
         starts = self._below(queries) if self.layers else None
@@ -86,8 +86,8 @@ class LayeredGraph:
         return tuple(np.concatenate(c) for c in zip(*pairs)) if pairs else (np.zeros(0, np.int64),) * 2
 
     def compares(self, width: int) -> bool:
-        """Whether a beam would hold so much of the shard that queries are compared with all of it."""
-        return width * 4 > len(self.vectors)
+        """Whether a beam's neighbours outnumber the shard, so that comparing a query with all of it costs less."""
+        return width * DEGREE > len(self.vectors)
 
     def _below(self, queries: np.ndarray) -> np.ndarray:
         starts = nearest_of(self.vectors, self.top, queries, 4)
