@@ -6,7 +6,8 @@ new vector does, first strictly, then relaxed by a factor. Queries walk every sh
 graph with a beam, and the nearest of all shards are kept.
 
 Inner products turn into distances by one more component, which brings all vectors of a
-shard to the length of its longest.
+graph to the length of its longest. Beside a far longer vector the others would all seem
+equally near, so a shard has a graph for each range of lengths.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ BEAM = 160
 RELAXATIONS = (1.0, 1.2)
 PIVOTS = 256
 LARGEST_STEP = 2048
+#: How many times as long as its shortest vector the longest of a graph may be.
+LENGTHS = 16.0
 
 
 class PrunedGraph:
@@ -60,12 +63,32 @@ class PrunedGraph:
         return np.take_along_axis(found, best, 1), np.take_along_axis(scores, best, 1)
 
 
+def length_ranges(vectors: np.ndarray) -> list[np.ndarray]:
+    """Rows by length: each range starts at the longest vector left and ends at a ``LENGTHS``-th of it."""
+    vectors = vectors.astype(np.float64)
+    largest = np.abs(vectors).max(1)
+    lengths = largest * np.sqrt(((vectors / largest[:, None]) ** 2).sum(1))
+    order, ranges = np.argsort(-lengths, kind="stable"), []
+    while len(order):
+        inside = lengths[order] * LENGTHS >= lengths[order[0]]
+        ranges.append(np.sort(order[inside]))
+        order = order[~inside]
+    return ranges
+
+
 class _Neighbours:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> None:
-        self.ids, self.k, self.graph = ids, k, PrunedGraph(vectors)
+        self.ids, self.k = ids, k
+        self.graphs = [(rows, PrunedGraph(vectors[rows])) for rows in length_ranges(vectors)]
 
     def answer(self, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
-        found, scores = self.graph.nearest(vectors, self.k)
+        found, scores = np.full((len(ids), 0), -1), np.zeros((len(ids), 0))
+        for rows, graph in self.graphs:
+            near, products = graph.nearest(vectors, self.k)
+            found = np.concatenate([found, np.where(near >= 0, rows[near], -1)], axis=1)
+            scores = np.concatenate([scores, products], axis=1)
+            best = np.argsort(-scores, axis=1, kind="stable")[:, : self.k]
+            found, scores = np.take_along_axis(found, best, 1), np.take_along_axis(scores, best, 1)
         there = found >= 0
         query = np.repeat(ids, there.sum(1))
         return pa.RecordBatch.from_arrays([pa.array(query), pa.array(self.ids[found[there]]), pa.array(scores[there])], ["query", "near", "score"])
