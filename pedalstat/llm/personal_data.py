@@ -2,7 +2,8 @@
 
 Addresses, numbers and cards of a plain form are found by their form and serve as
 seeds. The words around them are patterns, and every token with a digit or an at
-sign is an instance that some patterns surround. Scores pass back and forth over
+sign is an instance that some patterns surround; digit groups side by side, as in
+a phone number, are one instance. Scores pass back and forth over
 this graph: a pattern is as good for a kind as the instances it surrounds, and an
 instance as likely as its good patterns say. Instances of no known form that good
 patterns single out are personal data too.
@@ -38,6 +39,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+#: What follows a token in the same number, and what may stand between the two.
+_GROUP = re.compile(r"[0-9]++(?:[().-]++[0-9]++)*+")
+_JOINT = re.compile(r"\)? (?:- )?\(?")
+#: Longest number in groups, an account number of 34 characters in fours; longer runs are tables of numbers.
+_LONGEST = 42
 _EDGE = "\"'`.,;:!?()[]{}<>*"
 _CONTEXT = 80
 
@@ -102,8 +108,29 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     return [f"{' '.join(before)} _", f"{one} _ {''.join(after)}", f"{one} _ *"]
 
 
+def _whole_numbers(text: str, tokens: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The tokens, with neighbouring digit groups as one."""
+    at = 0
+    while at < len(tokens):
+        start, end = tokens[at]
+        last = at + 1
+        if "0" <= text[end - 1] <= "9" and "@" not in text[start:end]:
+            while last < len(tokens) and _JOINT.fullmatch(text, end, tokens[last][0]) and _GROUP.fullmatch(text, *tokens[last]):
+                end = tokens[last][1]
+                last += 1
+        if last == at + 1 or end - start > _LONGEST:
+            yield from tokens[at:last]
+        else:
+            number = text[start:end]
+            opened = number.count(")") > number.count("(") and text[start - 1 : start] == "("
+            closed = number.count("(") > number.count(")") and text[end : end + 1] == ")"
+            yield start - opened, end + closed
+        at = last
+
+
 def instances(text: str, spans: list[Span]) -> list[dict]:
-    """The seeds and all other tokens with a digit or an at sign, with the patterns around them."""
+    """The seeds and all other numbers and tokens with a digit or an at sign, with the patterns around them."""
+    tokens: list[tuple[int, int]] = []
     found = [(s.start, s.end, s.kind) for s in spans]
     free = sorted((s.start, s.end) for s in spans)
     k = 0
@@ -114,7 +141,8 @@ def instances(text: str, spans: list[Span]) -> list[dict]:
         while k < len(free) and free[k][1] <= start:
             k += 1
         if end > start and not (k < len(free) and free[k][0] < end):
-            found.append((start, end, None))
+            tokens.append((start, end))
+    found += [(start, end, None) for start, end in _whole_numbers(text, tokens)]
     return [{"start": a, "end": b, "value": text[a:b], "kind": kind, "patterns": _patterns(text, a, b)} for a, b, kind in found]
 
 

@@ -58,6 +58,17 @@ def test_context_finds_what_has_no_plain_form_and_masks_it(spark):
     assert personal_data.mask_personal_data(docs).columns == docs.columns
 
 
+def test_context_finds_numbers_in_groups_whole(spark):
+    numbers = ["0171 555 1234", "(0171) 555-1234", "0171 - 555 1234"]  # made up, like those below
+    rows = [(200 + i, f"word{i} x y please call +44 20 7946 {1000 + i} today") for i in range(60)]
+    rows += [(i, f"so please call {n} today") for i, n in enumerate(numbers)] + [(100, "they count 42 apples")]
+    masked = by_id(personal_data.mask_personal_data(documents(spark, rows)))
+    assert {masked[i].text for i in range(len(numbers))} == {"so please call <PHONE> today"}
+    assert masked[100].text == "they count 42 apples"
+    table = " ".join(map(str, range(1000)))
+    assert len(personal_data.instances(table, [])) == 1000
+
+
 def test_personal_data_of_odd_and_no_rows(spark):
     assert personal_data.find_personal_data(documents(spark, odd_texts())).count() == len(odd_texts())
     assert personal_data.mask_personal_data(documents(spark, odd_texts()).where("false")).count() == 0
