@@ -26,11 +26,12 @@ from pedalstat.llm.texts import text_id
 from pedalstat.workspace import saved
 
 KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 3
 #: Instances that a pattern must beat before it can be trusted: its score is divided by their number and this.
 DOUBT = 2.0
 #: Least score of a pattern that may pass its score on, and of an instance that is taken for personal data.
 LEAST_SCORE = 0.8
+#: Scores have settled once none rises by more than this.
+SETTLED = 1e-3
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]++")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -162,10 +163,11 @@ def _at_least_score(score: Column) -> Column:
     return score >= LEAST_SCORE
 
 
-def discovered(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def discovered(found: DataFrame) -> DataFrame:
     """``(value, kind)`` of the instances without a plain form that the patterns single out.
 
-    ``found`` has a column ``instance`` with one instance a row. A value that two kinds
+    ``found`` has a column ``instance`` with one instance a row. Scores only ever rise, and
+    pass back and forth until they have settled and no further pattern is good. A value that two kinds
     claim goes to the likelier one, then to the first by name.
     """
     edges = found.select("instance.value", "instance.kind", F.explode("instance.patterns").alias("pattern")).distinct()
@@ -173,19 +175,25 @@ def discovered(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     sizes = edges.groupBy("pattern").agg(F.count_distinct("value").alias("size"))
     seeds = edges.where("kind IS NOT NULL").select("value", "kind", F.lit(1.0).alias("score")).distinct()
     surrounds = edges.where("kind IS NULL").select("value", "pattern")
-    scores = seeds
-    for _ in range(rounds):
+    scores, earlier, risen = seeds, None, 1.0
+    while risen > SETTLED:
         sums = edges.select("value", "pattern").distinct().join(scores, "value").groupBy("pattern", "kind").agg(F.sum("score").alias("sum"))
         good = sums.join(sizes, "pattern").withColumn("trust", F.col("sum") / (F.col("size") + DOUBT)).where(_at_least_score(F.col("trust")))
         # Saved, so that a later round doesn't repeat the earlier ones.
         good = saved(good.select("pattern", "kind", "trust"), "trusted")
         likely = surrounds.join(good, "pattern").groupBy("value", "kind").agg(F.max("trust").alias("score"))
         scores = seeds.unionByName(likely)
+        rise = F.col("trust")
+        compared = good
+        if earlier is not None:
+            compared = good.join(earlier.withColumnRenamed("trust", "before"), ["pattern", "kind"], "left")
+            rise -= F.coalesce("before", F.lit(0.0))
+        risen, earlier = compared.agg(F.max(rise)).first()[0] or 0.0, good
     best = likely.where(_at_least_score(F.col("score"))).groupBy("value").agg(F.min(F.struct(-F.col("score"), "kind")).alias("best"))
     return best.select("value", "best.kind")
 
 
-def find_personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def find_personal_data(docs: DataFrame) -> DataFrame:
     """``(doc_id, text_id, plain, learned)`` for each row of ``docs``: arrays of ``(kind, start, end)``.
 
     ``plain`` holds the finds by form and ``learned`` those by context, both ordered by
@@ -197,7 +205,7 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     scanned = saved(scanned.select("doc_id", "text_id", "found.*"), "personal_data")
     single = scanned.select("text_id", F.explode("instances").alias("instance"))
     unseen = single.where("instance.kind IS NULL").select("text_id", "instance.value", "instance.start", "instance.end").distinct()
-    spans = unseen.join(discovered(single, rounds), "value").groupBy("text_id")
+    spans = unseen.join(discovered(single), "value").groupBy("text_id")
     learned = spans.agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("learned"))
     ordered = F.transform("learned", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     none = F.array().cast(f"array<{SPAN}>")
@@ -217,12 +225,12 @@ def _mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-def mask_personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each find in ``text`` replaced by its kind, such as ``<EMAIL>``.
 
     Texts without a find stay as they are; a column ``n_chars`` is kept in step.
     """
-    found = find_personal_data(docs, rounds).select("text_id", F.concat("plain", "learned").alias("spans"))
+    found = find_personal_data(docs).select("text_id", F.concat("plain", "learned").alias("spans"))
     found = found.where(F.size("spans") > 0).groupBy("text_id").agg(F.any_value("spans").alias("spans"))
     joined = docs.select(F.struct(*docs.columns).alias("row"), text_id("text").alias("text_id")).join(found, "text_id", "left")
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(F.col("masked"))

@@ -69,6 +69,15 @@ def test_context_finds_numbers_in_groups_whole(spark):
     assert len(personal_data.instances(table, [])) == 1000
 
 
+def test_context_follows_chains_to_their_end(spark):
+    # Each pattern becomes good only once the instances that it shares with the one before are likely.
+    steps = range(6)
+    rows = [(f"seed{k}_{i}", "email", [f"p{k}"]) for k in steps for i in range(100 if k else 200)]
+    rows += [(f"new{k}_{i}", None, [f"p{k}", f"p{k + 1}"] if k < 5 else [f"p{k}"]) for k in steps for i in range(20)]
+    found = spark.createDataFrame([(r,) for r in rows], "instance struct<value:string,kind:string,patterns:array<string>>")
+    assert {r.value for r in personal_data.discovered(found).collect()} == {r[0] for r in rows if r[1] is None}
+
+
 def test_personal_data_of_odd_and_no_rows(spark):
     assert personal_data.find_personal_data(documents(spark, odd_texts())).count() == len(odd_texts())
     assert personal_data.mask_personal_data(documents(spark, odd_texts()).where("false")).count() == 0
