@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalstat.llm.components import connected_components
+from pedalstat.llm.texts import text_id
 from pedalstat.workspace import saved
 
 SEED = 42
@@ -94,13 +95,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
 
 def first_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Rows of ``docs`` without near-duplicates: the one with the smallest ``doc_id`` of each group.
+    """Rows of ``docs`` without near-duplicates: one of each group, the one with the smallest ``doc_id``.
 
-    A row without an id stays, unless it repeats another such row's text.
+    Rows without an id come last. An id on several texts stands for several documents.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"), shingle_words, max_bits)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    same = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy(F.xxhash64("text"))
-    one = F.row_number().over(same)
-    kept = docs.join(copies, "doc_id", "left_anti").select(F.struct(*docs.columns).alias("row"), one.alias("nth"))
-    return kept.where("nth = 1").select("row.*")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", text_id("text").alias("text_id")).alias("first")
+    prints = saved(docs.select(key, fingerprint_column("text", shingle_words).alias("fingerprint")), "fingerprints")
+    groups = connected_components(fingerprint_links(prints.select("fingerprint").distinct(), max_bits))
+    firsts = prints.groupBy("fingerprint").agg(F.min("first").alias("first"))
+    firsts = firsts.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    firsts = firsts.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select("first")
+    kept = docs.select(key, F.struct(*docs.columns).alias("row")).join(firsts, "first", "left_semi")
+    # Rows equal in id and text are copies of one document.
+    one = F.row_number().over(Window.partitionBy("first").orderBy(F.xxhash64("row")))
+    return kept.withColumn("nth", one).where("nth = 1").select("row.*")

@@ -121,6 +121,10 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     ids = [r.doc_id for r in kept.collect()]
     assert ids.count(5) == 1 and 2 not in ids and 3 not in ids and 1 in ids and 4 in ids
+    assert ids.count(6) == 2 and None not in ids
+    more = documents(spark, [*odd_texts(), (0, "and an id again"), (None, "no id but a text of its own")])
+    texts = [(r.doc_id, r.text) for r in simhash.first_of_each_group(more).collect() if r.doc_id in (0, 6, None)]
+    assert sorted(texts, key=str) == [(0, "and an id again"), (6, "other words here"), (None, "no id but a text of its own")]
     assert simhash.first_of_each_group(docs.where("false")).count() == 0
 
 
