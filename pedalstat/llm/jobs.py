@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalstat.llm.licenses import scan_licenses
+from pedalstat.llm.manifest import folded, path_digest, prove_rows, row_digest
 from pedalstat.llm.mixing import mix_sources
 from pedalstat.llm.nearest_vectors import nearest_vectors as search_vectors
 from pedalstat.llm.personal_data import KINDS, find_personal_data
@@ -125,3 +126,25 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and passages of every document."""
     return scan_licenses(table(spark, data_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest, proof and root of every document, and whether the root still follows from a copy of the table.
+
+    In the copy, every other document has lost its line breaks, as a careless export would do.
+    """
+    documents = table(spark, data_dir, "documents")
+    fields = ("doc_id", "source", "lang", "n_chars")
+    damaged = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.lit(False))
+    text = F.when(damaged, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    leaves = documents.select("doc_id", "source", row_digest(*fields, "text").alias("leaf"), row_digest(*fields, text).alias("copied"))
+    proven = prove_rows(leaves, "source", "doc_id", "leaf").withColumn("folded_root", folded("row.copied", "path"))
+    return proven.select(
+        "row.doc_id",
+        "row.leaf",
+        "subroot",
+        "root",
+        path_digest("path").alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
