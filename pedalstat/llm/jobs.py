@@ -11,6 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalstat.llm.exact_vectors import exact_nearest
+from pedalstat.llm.lexical_search import search_words
 from pedalstat.llm.licenses import scan_licenses
 from pedalstat.llm.manifest import folded, path_digest, prove_rows, row_digest
 from pedalstat.llm.mixing import mix_sources
@@ -148,3 +150,14 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that fit the words of each ``benchmark`` item best."""
+    return search_words(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def exact_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 rows of ``embeddings`` with the highest whole-number inner product for every row whose id 50 divides."""
+    vectors = table(spark, data_dir, "embeddings")
+    return exact_nearest(vectors, vectors.where("vec_id % 50 = 0"))
