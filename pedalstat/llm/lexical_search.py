@@ -27,6 +27,7 @@ from pedalstat.workspace import saved
 
 SHARD_ROWS = 4096
 LEAF = 64
+TEXTS = 200
 #: Questions that share a tree, which only knows the terms that they ask for.
 TOGETHER = 256
 #: By how much bounds are widened, relative to the sums they come from.
@@ -38,15 +39,13 @@ _TERMS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97
 
 def _count(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in texts:
-        totals, joined, counts = [], [], []
-        for text in batch.cast(pa.binary()):  # one at a time: a text's words take many times its room
-            words = Counter((text.as_py() or b"").translate(_TERMS).split())
-            totals.append(words.total())
-            joined.append(b" ".join(words))
-            counts.append(np.fromiter(words.values(), np.int64, len(words)))
-        offsets = np.cumsum([0, *map(len, counts)], dtype=np.int32)
-        counts = pa.ListArray.from_arrays(offsets, np.concatenate([*counts, np.zeros(0, np.int64)]))
-        yield pa.StructArray.from_arrays([pa.array(totals, pa.int64()), pa.array(joined, pa.binary()).cast(pa.string()), counts], ["n", "terms", "counts"])
+        for at in range(0, len(batch) or 1, TEXTS):  # few texts at a time: their words take many times the room
+            found = [Counter((text.as_py() or b"").translate(_TERMS).split()) for text in batch[at : at + TEXTS].cast(pa.binary())]
+            offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            counts = np.fromiter((n for words in found for n in words.values()), np.int64, offsets[-1])
+            totals = pa.array([words.total() for words in found], pa.int64())
+            joined = pa.array([b" ".join(words) for words in found], pa.binary()).cast(pa.string())
+            yield pa.StructArray.from_arrays([totals, joined, pa.ListArray.from_arrays(offsets, counts)], ["n", "terms", "counts"])
 
 
 def term_counts(text: str) -> Column:
