@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalstat.operators import planning
+from pedalstat.operators import planning, relocations
 from pedalstat.sources.tables import read_stations, read_trip_usage
 
 STATION_RESTOCKING_PLAN_SQL = """
@@ -76,3 +76,8 @@ ASOF LEFT JOIN v d ON t.dest_station = d.station_id AND t.unplug_hour >= d.valid
 def trips_with_station_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with its stations as they were when it started, and the distance between them."""
     return planning.trips_with_station_details(read_trip_usage(spark, data_dir), read_stations(spark, data_dir))
+
+
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time that a bike was moved between two trips, and where to."""
+    return relocations.bike_relocations(read_trip_usage(spark, data_dir))
