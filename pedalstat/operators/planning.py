@@ -13,14 +13,12 @@ from pedalstat.operators.stations import current_stations
 EARTH_KM = 6371.0
 
 
-def station_restocking_plan(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """Bikes and free docks that each station needs at midnight to get through each UTC day.
+def hourly_changes(trips: DataFrame) -> DataFrame:
+    """``(station, day, hour, bikes)``: by how many bikes each station gains or loses in each hour with trips.
 
-    A trip takes a bike in its start hour and returns one in the hour in which
-    it ends; moves of one hour are netted. From a balance of 0 at midnight,
-    ``bikes_needed`` is how far it falls and ``docks_needed`` how far it
-    rises. The running balance is taken over at most 24 rows for each station
-    and day. Trips without a start hour, and null stations, are left out.
+    A trip takes a bike in its start hour and returns one in the hour in which it ends;
+    ``hour`` counts from 1970, and ``day`` is its UTC date. Trips without a start hour, and
+    null stations, are left out.
     """
     start = F.floor(F.unix_seconds("unplug_hour") / 3600)
     end = F.floor((F.unix_seconds("unplug_hour") + F.col("travel_time")) / 3600)
@@ -28,12 +26,27 @@ def station_restocking_plan(trips: DataFrame, stations: DataFrame) -> DataFrame:
         F.struct(F.col("origin_station").alias("station"), start.alias("hour"), F.lit(-1).alias("bikes")),
         F.struct(F.col("dest_station").alias("station"), end.alias("hour"), F.lit(1).alias("bikes")),
     )
-    hourly = (
+    return (
         trips.select(F.inline(moves))
         .where("station IS NOT NULL AND hour IS NOT NULL")
         .groupBy("station", F.date_from_unix_date(F.floor(F.col("hour") / 24).cast("int")).alias("day"), "hour")
         .agg(F.sum("bikes").alias("bikes"))
     )
+
+
+def station_restocking_plan(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Bikes and free docks that each station needs at midnight to get through each UTC day.
+
+    Moves of one hour are netted. From a balance of 0 at midnight,
+    ``bikes_needed`` is how far it falls and ``docks_needed`` how far it
+    rises. The running balance is taken over at most 24 rows for each station
+    and day. Trips without a start hour, and null stations, are left out.
+    """
+    return restocking_needs(hourly_changes(trips), stations)
+
+
+def restocking_needs(hourly: DataFrame, stations: DataFrame) -> DataFrame:
+    """The restocking plan that follows from the hourly changes of stations."""
     balance = F.sum("bikes").over(Window.partitionBy("station", "day").orderBy("hour"))
     needs = hourly.select("station", "day", balance.alias("balance")).groupBy("station", "day").agg(
         F.greatest(-F.min("balance"), F.lit(0)).cast("long").alias("bikes_needed"),

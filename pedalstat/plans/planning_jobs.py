@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalstat.operators import planning, relocations
+from pedalstat.operators import planning, rebalancing, relocations, shifts
 from pedalstat.sources.tables import read_stations, read_trip_usage
 
 STATION_RESTOCKING_PLAN_SQL = """
@@ -81,3 +81,15 @@ def trips_with_station_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time that a bike was moved between two trips, and where to."""
     return relocations.bike_relocations(read_trip_usage(spark, data_dir))
+
+
+def rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night's truck moves between stations, with the least total distance."""
+    return rebalancing.rebalancing_moves(read_trip_usage(spark, data_dir), read_stations(spark, data_dir))
+
+
+def station_demand_shifts(
+    spark: SparkSession, data_dir: str, first: date = date(2023, 1, 2), last: date = date(2024, 12, 29)
+) -> DataFrame:
+    """Weeks in which a station's use moved to a new lasting level."""
+    return shifts.station_demand_shifts(read_trip_usage(spark, data_dir), first, last)
