@@ -33,7 +33,8 @@ def flow_edges(trips: DataFrame) -> DataFrame:
     )
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the session's checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -46,12 +47,12 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     to the solution by ``damping`` at least, so the steps end for any graph once the
     scores move by less than ``tolerance`` in all.
     """
-    edges = _checkpointed(edges)
+    edges = checkpointed(edges)
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
     passed = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
     # An edge of weight 0 from each node to itself keeps nodes that no trip reaches.
     own = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"))
-    matrix = _checkpointed(passed.union(own))
+    matrix = checkpointed(passed.union(own))
     n = nodes.count()
     if not n:
         return nodes.select(F.col("node").alias("station"), F.lit(0.0).alias("score"))
@@ -62,7 +63,7 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         if change < tolerance:
             return received.select(F.col("node").alias("station"), score.alias("score"))
         step = matrix.join(received.select("node", "sum", score.alias("score")), F.col("src") == F.col("node"))
-        received = _checkpointed(
+        received = checkpointed(
             step.groupBy(F.col("dst").alias("node")).agg(
                 F.sum(F.col("p") * F.col("score")).alias("sum"),
                 F.max(F.when(F.col("src") == F.col("dst"), F.col("sum"))).alias("before"),
@@ -77,7 +78,7 @@ def station_pagerank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
 
 
 def linked_pairs(trips: DataFrame, min_trips: int) -> DataFrame:
-    """Undirected station pairs with at least ``min_trips`` trips between them, both ways counted."""
+    """``(src, dst, n)`` both ways for each two stations with at least ``min_trips`` trips between them, in either direction."""
     a = F.least("origin_station", "dest_station")
     b = F.greatest("origin_station", "dest_station")
     pairs = (
@@ -90,7 +91,7 @@ def linked_pairs(trips: DataFrame, min_trips: int) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= min_trips)
     )
-    both = F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")), F.struct(F.col("b").alias("src"), F.col("a").alias("dst")))
+    both = F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst"), "n"), F.struct(F.col("b").alias("src"), F.col("a").alias("dst"), "n"))
     return pairs.select(F.inline(both))
 
 
@@ -101,8 +102,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     neighbours; the loop ends when a round changes no label. The labels are
     checkpointed every round.
     """
-    links = _checkpointed(edges.select("src", "dst"))
-    labels = _checkpointed(nodes.select("node", F.col("node").alias("label")))
+    links = checkpointed(edges.select("src", "dst"))
+    labels = checkpointed(nodes.select("node", F.col("node").alias("label")))
     changed = True
     while changed:
         offers = (
@@ -110,7 +111,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .groupBy(F.col("dst").alias("_to"))
             .agg(F.min("label").alias("_offer"))
         )
-        labels = _checkpointed(
+        labels = checkpointed(
             labels.join(offers, F.col("node") == F.col("_to"), "left").select(
                 "node", F.least("label", "_offer").alias("label"), F.coalesce(F.col("_offer") < F.col("label"), F.lit(False)).alias("_new")
             )

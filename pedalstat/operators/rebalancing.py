@@ -90,5 +90,8 @@ def rebalancing_moves(trips: DataFrame, stations: DataFrame) -> DataFrame:
     changes = hourly_changes(trips).groupBy("day", "station").agg(F.sum("bikes").alias("change")).where("change != 0")
     places = current_stations(stations).select(F.col("station_id").alias("station"), "latitude", "longitude").dropna()
     days = changes.join(places, "station").groupBy("day").agg(F.sort_array(F.collect_list(F.struct("station", "latitude", "longitude", "change"))).alias("stations"))
+    # Few rows, but each takes a while, so they are dealt to all tasks instead of packed into one.
+    tasks = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    days = days.repartitionById(tasks, F.pmod(F.unix_date("day"), F.lit(tasks)))
     moves = F.udf(_moves, MOVES, useArrow=True)
     return days.select("day", F.inline(moves("stations")))

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalstat.operators import approx, graph, loops, model
+from pedalstat.operators import approx, communities, graph, loops, model
 from pedalstat.plans import history
 from pedalstat.workspace import fresh_dir
 from pedalstat.sources.tables import read_trip_usage
@@ -50,6 +50,11 @@ def station_flow_components(spark: SparkSession, data_dir: str, min_trips: int =
     return graph.station_flow_components(read_trip_usage(spark, data_dir), min_trips)
 
 
+def flow_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations divided into districts with many trips inside."""
+    return communities.flow_communities(read_trip_usage(spark, data_dir))
+
+
 def multi_leg_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains of two or more consecutive trips that end where they began."""
     return loops.multi_leg_loops(read_trip_usage(spark, data_dir))
