@@ -50,13 +50,16 @@ class PrunedGraph:
             done += len(rows)
 
     def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of the ``k`` nearest found for each query (-1: none), and their inner products in double precision."""
+        """Rows of the ``k`` nearest found for each query (-1: none), and their inner products in double precision.
+
+        Equally near ones come in the order of their rows.
+        """
         queries = queries.astype(np.float64)
         unit = queries / np.sqrt((queries**2).sum(1, keepdims=True))
         lifted = np.concatenate([unit, np.zeros((len(unit), 1))], axis=1).astype(np.float32)
         starts = nearest_of(self.vectors, self.pivots, lifted, 4)
         found, _ = beam_search(self.vectors, self.links, lifted, starts, max(self.beam, 2 * k))
-        found = found[:, : 2 * k]
+        found = np.sort(found, axis=1)
         scores = np.stack([np.einsum("kd,d->k", self.original[f], q) for f, q in zip(found, queries)])
         scores[found < 0] = -np.inf
         best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
@@ -78,7 +81,8 @@ def length_ranges(vectors: np.ndarray) -> list[np.ndarray]:
 
 class _Neighbours:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> None:
-        self.ids, self.k = ids, k
+        order = np.argsort(ids, kind="stable")  # so that equal scores come by id
+        self.ids, self.k, vectors = ids[order], k, vectors[order]
         self.graphs = [(rows, PrunedGraph(vectors[rows])) for rows in length_ranges(vectors)]
 
     def answer(self, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
@@ -87,7 +91,7 @@ class _Neighbours:
             near, products = graph.nearest(vectors, self.k)
             found = np.concatenate([found, np.where(near >= 0, rows[near], -1)], axis=1)
             scores = np.concatenate([scores, products], axis=1)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, : self.k]
+            best = np.lexsort((found, -scores), axis=1)[:, : self.k]
             found, scores = np.take_along_axis(found, best, 1), np.take_along_axis(scores, best, 1)
         there = found >= 0
         query = np.repeat(ids, there.sum(1))

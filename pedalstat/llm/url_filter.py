@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from pedalstat.llm.components import connected_components
 
 TRACKING = r"(?<=[?&])(utm_[^&=]*|gclid|fbclid)(=[^&]*)?(&|$)"
-#: The tags of a page that name another address of it, and the address within such a tag.
-ALIAS_TAG = (
-    r"(?i)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
-    r"|<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
-)
+#: Tags that may name another address of a page, what marks those that do, and the address within such a tag.
+#: A tag is read once to its end or to where the next one opens, however many are left open.
+TAG = r"(?i)<(?:link|meta)\b[^<>]*+>"
+ALIAS_MARK = r"(?i)^<link\b.*\brel\s*=\s*[\"']?canonical\b|^<meta\b.*\bhttp-equiv\s*=\s*[\"']?refresh\b"
 ALIAS_URL = r"(?i)\b(?:href\s*=\s*|url\s*=\s*)[\"']?\s*([^\"'>\s]+)"
 
 
@@ -94,8 +93,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
         address(url).alias("address"),
         fitting_rule(url_host(url), url_path(url), rules).alias("own"),
     )
-    tags = F.explode(F.regexp_extract_all("html", F.lit(ALIAS_TAG), F.lit(0)))
-    found = pages.select("url", tags.alias("tag")).select("url", F.regexp_extract("tag", ALIAS_URL, 1).alias("link"))
+    tags = F.explode(F.regexp_extract_all("html", F.lit(TAG), F.lit(0)))
+    found = pages.select("url", tags.alias("tag")).where(F.regexp_replace("tag", r"\s", " ").rlike(ALIAS_MARK)).select("url", F.regexp_extract("tag", ALIAS_URL, 1).alias("link"))
     found = found.where("link != ''").select(address(url).alias("address"), linked_url(F.col("link"), url).alias("target"))
     target = F.col("target")
     links = found.select(

@@ -3,9 +3,9 @@
 Each shard's vectors stand in layers: the lowest holds all, every next one a sixteenth
 of the one below. A search enters at the top and takes what it finds as the start for
 the next layer. All vectors ask all shards for what lies within the least cosine. A beam
-that ends within it was too narrow and is widened. Rows of each batch are drawn and
-compared with the whole shard until enough of them have a partner there; unless the
-beams find the partners of those rows too, all are widened. Links are verified in double
+that ends within it was too narrow and is widened. How wide beams start is settled by an
+audit: near copies of some of the shard's vectors are made up and searched for, and unless
+nearly all lead back to their vector, beams start wider. Links are verified in double
 precision.
 """
 
@@ -29,9 +29,9 @@ LAYER = 16
 #: Diverse neighbours first, then the nearest of the others.
 RELAXATIONS = (1.0, 1e3)
 LARGEST_STEP = 2048
-#: Rows with a partner in the shard that an audit needs, none of them with more than ``FEW``: large groups are found easily.
-AUDITED = 64
-FEW = 4
+#: Near copies that an audit searches for, and how far their cosine lies from the least one towards 1.
+AUDITED = 512
+PLANTED = 0.2
 LEAST_RECALL = 0.99
 BLOCK = 512
 
@@ -69,13 +69,13 @@ class LayeredGraph:
     def within(self, queries: np.ndarray, least: float, width: int) -> tuple[np.ndarray, np.ndarray]:
         """``(query, row)`` of all pairs found with an inner product of at least ``least``.
 
-        A query whose beam ends within that range asks again with a wider one; where a
-        beam would cost more than that, the query is compared with the whole shard.
+        A query whose beam ends within that range asks again with a wider one. Where that
+        would cost more than the whole shard, as in a group with much of it, the query is compared with all of it.
         """
-        pairs, open_ = [], np.arange(len(queries))
+        first, pairs, open_ = width, [], np.arange(len(queries))
         starts = self._below(queries) if self.layers else None
         while len(open_):
-            if starts is None or self.compares(width):
+            if starts is None or (width > min(first, BEAM) and self.compares(width)):
                 pairs += [(open_[a : a + BLOCK][q], row) for a in range(0, len(open_), BLOCK) for q, row in [self.compared(queries[open_[a : a + BLOCK]], least)]]
                 break
             found, near = beam_search(self.vectors, self.layers[-1], queries[open_], starts[open_], width)
@@ -120,23 +120,14 @@ class _Links:
     """Answers with the number of rows that each vector links to in the shard, and with links that connect them."""
 
     def __init__(self, ids: np.ndarray, rows: np.ndarray, vectors: np.ndarray, least: float) -> None:
-        self.ids, self.rows, self.least, self.width = ids, rows, least, BEAM
+        self.ids, self.rows, self.least, self.width = ids, rows, least, 0
         self.exact = _unit(vectors)
         self.graph = LayeredGraph(self.exact.astype(np.float32))
 
     def answer(self, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+        self.width = self.width or self.audited_width()
         exact = _unit(vectors)
-        order = np.random.default_rng(0).permutation(len(ids))
-        pairs, partners, done = [], np.zeros(len(ids), np.int64), 0
-        while done < len(order) and ((partners > 0) & (partners <= FEW)).sum() < AUDITED:
-            rows = order[done : done + BLOCK]
-            pairs.append(self._linked(ids, exact, rows, None))
-            partners += np.bincount(pairs[-1][0], minlength=len(ids))
-            done += len(rows)
-        if done < len(order):
-            self._widen(ids, exact, partners)
-            pairs.append(self._linked(ids, exact, order[done:], self.width))
-        query, row = (np.concatenate(c) for c in zip(*pairs))
+        query, row = self._linked(ids, exact, np.arange(len(ids)), self.width)
         counts = np.bincount(query, weights=self.rows[row], minlength=len(ids)).astype(np.int64)
         linked = np.flatnonzero(counts)
         end, to = forest(ids[query], self.ids[row])
@@ -144,20 +135,26 @@ class _Links:
         columns = (np.concatenate([ids[linked], end]), np.concatenate([ids[linked], to]), np.concatenate([counts[linked], np.zeros(len(end), np.int64)]))
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["node", "other", "links"])
 
-    def _widen(self, ids: np.ndarray, exact: np.ndarray, partners: np.ndarray) -> None:
-        """Widens the beam until it finds the ``partners`` counted for the audited rows, as a share of each row's own."""
-        few, many = np.flatnonzero((partners > 0) & (partners <= FEW)), np.flatnonzero(partners > FEW)[:AUDITED]
-        for rows in (few, many):
-            while len(rows) and not self.graph.compares(self.width):
-                found = np.bincount(self._linked(ids, exact, rows, self.width)[0], minlength=len(ids))
-                if (found[rows] / partners[rows]).mean() >= LEAST_RECALL:
-                    break
-                self.width *= 2
-
-    def _linked(self, ids: np.ndarray, exact: np.ndarray, rows: np.ndarray, width: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """``(query, row)`` of the links of some queries to other vectors; without a ``width`` by comparing every vector."""
+    def audited_width(self) -> int:
+        """The beam from which searches find nearly all of some planted near copies' vectors."""
+        pick, width = np.random.default_rng(1), BEAM
+        rows = pick.permutation(len(self.exact))[:AUDITED]
+        aside = pick.normal(size=(len(rows), self.exact.shape[1]))
+        aside -= np.einsum("ad,ad->a", aside, self.exact[rows])[:, None] * self.exact[rows]
+        lengths = np.sqrt((aside**2).sum(1, keepdims=True))
+        cosine = self.least + PLANTED * (1 - self.least)
+        copies = cosine * self.exact[rows] + np.sqrt(1 - cosine**2) * aside / np.where(lengths > 0, lengths, 1)
+        while not self.graph.compares(width):
+            query, row = self.graph.within(copies.astype(np.float32), self.least - 1e-5, width)
+            if np.count_nonzero(row == rows[query]) >= LEAST_RECALL * len(rows):
+                break
+            width *= 2
+        return width
+
+    def _linked(self, ids: np.ndarray, exact: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """``(query, row)`` of the links of some queries to other vectors."""
         queries, near = exact[rows].astype(np.float32), self.least - 1e-5
-        query, row = self.graph.compared(queries, near) if width is None else self.graph.within(queries, near, width)
+        query, row = self.graph.within(queries, near, width)
         query = rows[query]
         other = ids[query] != self.ids[row]
         query, row = query[other], row[other]

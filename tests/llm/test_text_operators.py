@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pedalstat.llm import jobs, mixing, personal_data, quality, simhash
 from pedalstat.llm.licenses import scan_licenses
 from pedalstat.llm.pieces import PieceEncoder, coded_column, decoded_column
-from pedalstat.llm.url_filter import judge_pages
+from pedalstat.llm.url_filter import UrlRule, judge_pages
 from tests.llm.odd_rows import documents, odd_texts
 
 
@@ -228,3 +229,11 @@ def test_pages(spark):
     hosts = {r.page_id: (r.host, r.path, r.rule) for r in found}
     assert hosts[4] == ("www.example.com", "/en/x", "www.example.com/en/") and hosts[6] == ("", "", None)
     assert judge_pages(pages.where("false"), jobs.URL_RULES).count() == 0
+
+
+def test_tags_left_open_cost_no_more_than_text(spark):
+    page = "<link rel=" * 100_000 + '<link title="a"\nREL=canonical href="http://www.example.com/en/x">'
+    pages = spark.createDataFrame([(1, "http://a.example.com/en/y", page), (2, "http://x.net/fr/", "<meta " * 170_000)], "page_id long, url string, html string")
+    began = time.monotonic()
+    assert {r.page_id: r.verdict for r in judge_pages(pages, [*jobs.URL_RULES[2:], UrlRule(False, "x.net")]).collect()} == {1: "allow", 2: "block"}
+    assert time.monotonic() - began < 60  # such a page took a task many minutes when each open tag read the rest of it
