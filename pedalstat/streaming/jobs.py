@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pedalstat.plans.reports import REPORT_COLUMNS, year_report
 from pedalstat.workspace import fresh_dir
 from pedalstat.sources.tables import read_usage_lines
-from pedalstat.streaming import delivery_stream, trip_streams as ts
+from pedalstat.streaming import delivery_stream, idle_bikes, trip_streams as ts
 from pedalstat.streaming.sources import parquet_stream
 from pedalstat.streaming.watermark import hourly_departures_with_watermark
 
@@ -35,6 +35,18 @@ SELECT period, rank::INT AS rank, station, n_trips FROM r WHERE rank <= 5
 """
 
 
+STREAM_IDLE_BIKES_SQL = """
+WITH t AS (SELECT * FROM trip_usage WHERE bike_id IS NOT NULL AND unplug_hour IS NOT NULL),
+uses AS (SELECT bike_id, unplug_hour,
+                coalesce(list_sort(list(DISTINCT dest_station) FILTER (WHERE dest_station IS NOT NULL)), []) AS last_stations
+         FROM t GROUP BY bike_id, unplug_hour),
+pauses AS (SELECT bike_id, unplug_hour AS idle_since, last_stations,
+                  lead(unplug_hour) OVER (PARTITION BY bike_id ORDER BY unplug_hour) AS used_again FROM uses)
+SELECT bike_id, idle_since, used_again, last_stations FROM pauses
+WHERE coalesce(used_again, (SELECT max(unplug_hour) FROM t)) - idle_since >= INTERVAL 48 HOURS
+"""
+
+
 def _trip_table(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/trip_usage.parquet"
 
@@ -132,6 +144,19 @@ def stream_month_report(
     return _by_month(spark, _trip_table(data_dir), state_dir, lambda trips: trips, report, columns, max_files_per_trigger)
 
 
+def stream_idle_bikes(
+    spark: SparkSession,
+    data_dir: str,
+    hours: int = 48,
+    state_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Each bike that nobody used for ``hours``, since when and where it was left; corrected as late trips arrive."""
+    state_dir = _state(spark, state_dir, "stream-idle-bikes")
+    idle_bikes.follow_pauses(spark, parquet_stream(spark, _trip_table(data_dir), max_files_per_trigger), state_dir)
+    return idle_bikes.idle_bikes(spark, state_dir, hours)
+
+
 def stream_hourly_departures_watermark(
     spark: SparkSession,
     data_dir: str,

@@ -63,6 +63,7 @@ CASES = [
     (dj.revision_diff, dj.REVISION_DIFF_SQL),
     (stj.stream_station_counts, stj.STREAM_STATION_COUNTS_SQL),
     (stj.stream_top_origins, stj.STREAM_TOP_ORIGINS_SQL),
+    (stj.stream_idle_bikes, stj.STREAM_IDLE_BIKES_SQL),
     (stj.stream_round_trip_summary, sj.ROUND_TRIP_SUMMARY_BY_PERIOD_SQL),
     (stj.stream_path_summary, sj.PATH_SUMMARY_BY_PERIOD_SQL),
     (stj.stream_age_profile, sj.AGE_PROFILE_BY_PERIOD_SQL),
