@@ -4,9 +4,9 @@ Each shard's vectors stand in layers: the lowest holds all, every next one a six
 of the one below. A search enters at the top and takes what it finds as the start for
 the next layer. All vectors ask all shards for what lies within the least cosine. A beam
 that ends within it was too narrow and is widened. How wide beams start is settled by an
-audit: near copies of some of the shard's vectors are made up and searched for, and unless
-nearly all lead back to their vector, beams start wider. Links are verified in double
-precision.
+audit of fixed size: near copies of some of the shard's vectors are made up and searched
+for, and the partners of those vectors are known from comparing them with all. Unless
+searches find nearly all, beams start wider. Links are verified in double precision.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ AUDITED = 512
 PLANTED = 0.2
 LEAST_RECALL = 0.99
 BLOCK = 512
+#: A vector that a search looks up costs about as much as this many that are compared in a row.
+LOOSE = 8
 
 
 class LayeredGraph:
@@ -69,13 +71,14 @@ class LayeredGraph:
     def within(self, queries: np.ndarray, least: float, width: int) -> tuple[np.ndarray, np.ndarray]:
         """``(query, row)`` of all pairs found with an inner product of at least ``least``.
 
-        A query whose beam ends within that range asks again with a wider one. Where that
-        would cost more than the whole shard, as in a group with much of it, the query is compared with all of it.
+        A query whose beam ends within that range has more partners than the beam holds. It asks
+        again with a wider one, or is compared with the whole shard where that costs less. A
+        ``width`` of the whole shard compares all queries.
         """
-        first, pairs, open_ = width, [], np.arange(len(queries))
-        starts = self._below(queries) if self.layers else None
+        pairs, open_ = [], np.arange(len(queries))
+        starts = self._below(queries) if self.layers and width < len(self.vectors) else None
         while len(open_):
-            if starts is None or (width > min(first, BEAM) and self.compares(width)):
+            if starts is None:
                 pairs += [(open_[a : a + BLOCK][q], row) for a in range(0, len(open_), BLOCK) for q, row in [self.compared(queries[open_[a : a + BLOCK]], least)]]
                 break
             found, near = beam_search(self.vectors, self.layers[-1], queries[open_], starts[open_], width)
@@ -83,12 +86,9 @@ class LayeredGraph:
             query, place = np.nonzero((near >= least) & ~narrow[:, None])
             pairs.append((open_[query], found[query, place]))
             open_, width = open_[narrow], width * 2
+            starts = None if width * DEGREE * LOOSE > len(self.vectors) else starts
         return tuple(np.concatenate(c) for c in zip(*pairs)) if pairs else (np.zeros(0, np.int64),) * 2
 
-    def compares(self, width: int) -> bool:
-        """Whether a beam's neighbours outnumber the shard, so that comparing a query with all of it costs less."""
-        return width * DEGREE > len(self.vectors)
-
     def _below(self, queries: np.ndarray) -> np.ndarray:
         starts = nearest_of(self.vectors, self.top, queries, 4)
         for links in self.layers[:-1]:
@@ -136,20 +136,29 @@ class _Links:
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["node", "other", "links"])
 
     def audited_width(self) -> int:
-        """The beam from which searches find nearly all of some planted near copies' vectors."""
+        """The beam from which searches find nearly all that an audit knows of.
+
+        It knows the vectors that planted near copies were made from, and the partners of a
+        sample of the shard's own vectors, which alone are compared with the whole shard.
+        """
         pick, width = np.random.default_rng(1), BEAM
         rows = pick.permutation(len(self.exact))[:AUDITED]
         aside = pick.normal(size=(len(rows), self.exact.shape[1]))
         aside -= np.einsum("ad,ad->a", aside, self.exact[rows])[:, None] * self.exact[rows]
         lengths = np.sqrt((aside**2).sum(1, keepdims=True))
         cosine = self.least + PLANTED * (1 - self.least)
-        copies = cosine * self.exact[rows] + np.sqrt(1 - cosine**2) * aside / np.where(lengths > 0, lengths, 1)
-        while not self.graph.compares(width):
-            query, row = self.graph.within(copies.astype(np.float32), self.least - 1e-5, width)
-            if np.count_nonzero(row == rows[query]) >= LEAST_RECALL * len(rows):
-                break
+        copies = (cosine * self.exact[rows] + np.sqrt(1 - cosine**2) * aside / np.where(lengths > 0, lengths, 1)).astype(np.float32)
+        sample, near = self.exact[rows].astype(np.float32), self.least - 1e-5
+        partners = np.bincount(self.graph.compared(sample, near)[0], minlength=len(rows)) - 1
+        grouped = np.flatnonzero(partners > 0)
+        while width * DEGREE < max(len(self.exact), 2 * BEAM * DEGREE):
+            query, row = self.graph.within(copies, near, width)
+            found = np.bincount(self.graph.within(sample, near, width)[0], minlength=len(rows)) - 1
+            recalls = [np.count_nonzero(row == rows[query]) / len(rows), *([(found[grouped] / partners[grouped]).mean()] if len(grouped) else [])]
+            if min(recalls) >= LEAST_RECALL:
+                return width
             width *= 2
-        return width
+        return len(self.exact)  # no search would do
 
     def _linked(self, ids: np.ndarray, exact: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """``(query, row)`` of the links of some queries to other vectors."""

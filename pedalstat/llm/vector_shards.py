@@ -2,7 +2,8 @@
 
 Distinct vectors are dealt to shards of a bounded size, and each question goes to every
 shard. A task reads a shard's vectors first, builds its index, and answers the questions
-as they stream in, so it never holds more than one shard and one batch.
+as they stream in, so it never holds more than one shard and one batch. Where there are very many questions, several
+tasks share them, each with an index of its own.
 """
 
 from __future__ import annotations
@@ -15,7 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SHARD_ROWS = 20_000
+#: Vectors of a shard. Each question is asked once for each shard, so larger ones save work; with 1,000
+#: components, a shard of this size and its index take about half a gigabyte of a task.
+SHARD_ROWS = 32_768
+#: Questions of a task, so many that building its index is a small part of its work.
+QUESTIONS = 262_144
 
 
 class ShardIndex(Protocol):
@@ -39,13 +44,14 @@ def ask_shards(members: DataFrame, questions: DataFrame, build: Build, schema: s
     ``members`` has ``id long, extra long, embedding`` with distinct embeddings, and
     ``questions`` has ``id, embedding``. Vectors meet only those of their own dimension.
     """
-    shards = 1 + members.count() // shard_rows
-    size = F.size("embedding").alias("size")
-    shard = F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int").alias("shard")
-    dealt = members.select(size, shard, F.lit(False).alias("asks"), "id", "extra", "embedding")
-    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
-    asked = questions.select(size, every, F.lit(True).alias("asks"), "id", F.lit(0).cast("long").alias("extra"), "embedding")
-    met = dealt.union(asked).repartition(4 * shards, "size", "shard").sortWithinPartitions("size", "shard", "asks")
+    shards, parts = 1 + members.count() // shard_rows, 1 + questions.count() // QUESTIONS
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    size, none = F.size("embedding").alias("size"), F.lit(0).cast("long").alias("extra")
+    own = lambda n: F.pmod(F.xxhash64("embedding"), F.lit(n)).cast("int")
+    dealt = members.select(size, own(shards).alias("shard"), every(parts).alias("part"), F.lit(False).alias("asks"), "id", "extra", "embedding")
+    asked = questions.select(size, every(shards).alias("shard"), own(parts).alias("part"), F.lit(True).alias("asks"), "id", none, "embedding")
+    met = dealt.union(asked).repartitionById(shards * parts, F.col("shard") * parts + F.col("part"))
+    met = met.sortWithinPartitions("size", "shard", "asks")
 
     def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, parts, index = None, [], None
