@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pedalstat.operators.graph import checkpointed, linked_pairs, station_nodes
 
 #: Moving ends once it has been each node's turn and no step raised modularity by more than this share.
-LEAST_RISE = 0.01
+LEAST_RISE = 0.03
 
 
 def _step(state: DataFrame, links: DataFrame, ends: int, turn: int, turns: int) -> DataFrame:
