@@ -47,11 +47,20 @@ def station_restocking_plan(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 def restocking_needs(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     """The restocking plan that follows from the hourly changes of stations."""
+    return beside_docks(midnight_needs(hourly), stations)
+
+
+def midnight_needs(hourly: DataFrame) -> DataFrame:
+    """``(station, day, bikes_needed, docks_needed)`` from the hourly changes of stations."""
     balance = F.sum("bikes").over(Window.partitionBy("station", "day").orderBy("hour"))
-    needs = hourly.select("station", "day", balance.alias("balance")).groupBy("station", "day").agg(
+    return hourly.select("station", "day", balance.alias("balance")).groupBy("station", "day").agg(
         F.greatest(-F.min("balance"), F.lit(0)).cast("long").alias("bikes_needed"),
         F.greatest(F.max("balance"), F.lit(0)).cast("long").alias("docks_needed"),
     )
+
+
+def beside_docks(needs: DataFrame, stations: DataFrame) -> DataFrame:
+    """Needs of stations with their current number of docks, and whether they fit in there."""
     docks = current_stations(stations).select(F.col("station_id").alias("station"), "total_docks")
     fits = F.col("bikes_needed") + F.col("docks_needed") <= F.col("total_docks")
     return needs.join(docks, "station", "left").select("station", "day", "bikes_needed", "docks_needed", "total_docks", fits.alias("fits"))

@@ -1,7 +1,8 @@
-"""Data-quality profiling of the trip history.
+"""Data-quality profiling and cleaning of the trip history.
 
 The history is kept as delivered: repeats, nulls, impossible durations and
-late rows are counted here, never silently removed by the studies.
+late rows are counted here, never silently removed by the studies. Cleaning
+makes a second history beside it.
 """
 
 from __future__ import annotations
@@ -12,11 +13,36 @@ from pyspark.sql import functions as F
 from pedalstat.functions.columns import TRIP_COLUMNS, in_age_bands, utc_period
 
 
+#: White space around a bike id.
+PADDING = r"^\s+|\s+$"
+
+
 def distinct_trips(trips: DataFrame) -> DataFrame:
     """One row per group of identical rows (all columns equal, null equal to null)."""
     return trips.distinct()
 
 
+def repaired_trips(trips: DataFrame) -> DataFrame:
+    """Trips with trimmed bike ids, filed under the UTC month of their start, and a ``reason`` to reject them.
+
+    ``reason`` is null for usable trips. Trips without a start hour keep their period.
+    """
+    seconds = F.col("travel_time")
+    reason = (
+        F.when(F.col("origin_station").isNull() | F.col("dest_station").isNull(), "no station")
+        .when(seconds.isNull(), "no duration")
+        .when(seconds < 1, "duration below a second")
+        .when(seconds > 86400, "duration above a day")
+    )
+    return trips.withColumns(
+        {
+            "bike_id": F.regexp_replace("bike_id", PADDING, ""),
+            "period": F.coalesce(utc_period("unplug_hour"), F.col("period")).cast("int"),
+            "reason": reason,
+        }
+    )
+
+
 def late_rows(trips: DataFrame) -> DataFrame:
     """Rows filed under another month than the UTC month their trip started in."""
     event = utc_period("unplug_hour")
@@ -55,6 +81,6 @@ def trip_quality_by_period(trips: DataFrame) -> DataFrame:
         weighted(F.col("origin_station").isNull() | F.col("dest_station").isNull()).alias("n_null_station"),
         weighted(tt.isNotNull() & ((tt <= 0) | (tt > 86400))).alias("n_bad_duration"),
         weighted(~F.coalesce(in_age_bands(), F.lit(False))).alias("n_age_outside"),
-        weighted(bike.isNotNull() & (bike != F.regexp_replace(bike, r"^\s+|\s+$", ""))).alias("n_padded_bike"),
+        weighted(bike.isNotNull() & (bike != F.regexp_replace(bike, PADDING, ""))).alias("n_padded_bike"),
         weighted(late).alias("n_late"),
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalstat.functions.columns import TRIP_COLUMNS
+from pedalstat.operators.quality import distinct_trips, repaired_trips
 from pedalstat.plans.reports import changed_figures, write_report, year_report
 from pedalstat.workspace import path_exists, saved
 
@@ -66,6 +67,31 @@ def refresh_report(spark: SparkSession, delivered: DataFrame, history_dir: str,
     return changed_figures(before, after)
 
 
+def clean_history(trips: DataFrame, history_dir: str, quarantine_dir: str) -> DataFrame:
+    """Write the usable trips, repaired and without repeats, as a new history; returns it.
+
+    Rejected rows go to ``quarantine_dir`` with their ``reason``, as often as they occur.
+    Both folders must be new; ``trips`` stays as it is. Rows are dealt by month before
+    writing, large months to several tasks, so that a month has few files.
+    """
+    repaired = repaired_trips(trips)
+    repaired.where("reason IS NOT NULL").write.mode("errorifexists").parquet(quarantine_dir)
+    clean = distinct_trips(repaired.where("reason IS NULL").select(*TRIP_COLUMNS))
+    write_history(clean.hint("rebalance", "period"), history_dir)
+    return trips.sparkSession.read.schema(clean.schema).parquet(history_dir).select(*TRIP_COLUMNS)
+
+
+def clean_history_report(trips: DataFrame, history_dir: str, quarantine_dir: str, k: int = 5) -> DataFrame:
+    """Every figure of the year report over ``trips`` as they are and over their cleaned history.
+
+    A figure that only one report has is null for the other, such as one of a month that
+    holds late rows only.
+    """
+    clean = clean_history(trips, history_dir, quarantine_dir)
+    names = {"old_station": "raw_station", "old_value": "raw_value", "new_station": "clean_station", "new_value": "clean_value"}
+    return changed_figures(year_report(trips, k), year_report(clean, k)).withColumnsRenamed(names)
+
+
 def resumable_year_report(
     spark: SparkSession,
     trips: DataFrame,
@@ -118,6 +144,8 @@ def read_report(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 __all__ = [
+    "clean_history",
+    "clean_history_report",
     "read_history",
     "read_report",
     "refresh_report",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalstat.operators import ages, paths, quality, round_trips as rt, stations as st
-from pedalstat.plans import reports
+from pedalstat.plans import history, reports
 from pedalstat.workspace import fresh_dir
 from pedalstat.sources.tables import read_stations, read_trip_usage, trips_of_period
 
@@ -548,6 +548,21 @@ SELECT period, {_MONTHS}[period % 100] || ' ' || (period // 100)::VARCHAR AS mon
 FROM report
 """
 
+CLEAN_HISTORY_REPORT_SQL = f"""
+WITH clean_usage AS (
+  SELECT DISTINCT * REPLACE (
+    regexp_replace(bike_id, '^\\s+|\\s+$', '', 'g') AS bike_id,
+    coalesce(year(unplug_hour AT TIME ZONE 'UTC') * 100 + month(unplug_hour AT TIME ZONE 'UTC'), period)::INT AS period)
+  FROM trip_usage WHERE origin_station IS NOT NULL AND dest_station IS NOT NULL AND travel_time BETWEEN 1 AND 86400),
+raw AS (WITH {_report_sql("period,", "trip_usage", "pu.period = t.period AND", "period")} SELECT * FROM report),
+clean AS (WITH {_report_sql("period,", "clean_usage", "pu.period = t.period AND", "period")} SELECT * FROM report)
+SELECT coalesce(r.period, c.period) AS period, coalesce(r.section, c.section) AS section, coalesce(r.metric, c.metric) AS metric,
+       coalesce(r.age_range, c.age_range) AS age_range, coalesce(r.rank, c.rank) AS rank,
+       r.station AS raw_station, r.value AS raw_value, c.station AS clean_station, c.value AS clean_value
+FROM raw r FULL JOIN clean c ON r.period = c.period AND r.section = c.section AND r.metric = c.metric
+ AND r.age_range IS NOT DISTINCT FROM c.age_range AND r.rank IS NOT DISTINCT FROM c.rank
+"""
+
 PRINTED_MONTH_REPORT_SQL = f"""
 WITH {PERIOD_ROWS}, {_report_sql("", "m", "", "")}
 SELECT r.section, r.metric, r.age_range, r.rank, r.station,
@@ -576,6 +591,18 @@ def year_report(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | N
     return reports.written_report(reports.year_report(read_trip_usage(spark, data_dir), k), out_dir, by_period=True)
 
 
+def clean_history_report(
+    spark: SparkSession, data_dir: str, k: int = 5, history_dir: str | None = None, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Every figure of every month's report before and after the trip history is cleaned.
+
+    The cleaned history and the rejected rows are written to the given folders, fresh
+    work folders by default. The trip history itself stays as it is.
+    """
+    history_dir, quarantine_dir = history_dir or fresh_dir(spark, "clean-history"), quarantine_dir or fresh_dir(spark, "rejected-trips")
+    return history.clean_history_report(read_trip_usage(spark, data_dir), history_dir, quarantine_dir, k)
+
+
 def printed_month_report(spark: SparkSession, data_dir: str, period: int | None = None, k: int = 5) -> DataFrame:
     """The month report as display text with two-decimal means and band names."""
     return reports.printed_month_report(reports.month_report(_month(spark, data_dir, period), k))

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalstat.plans.reports import REPORT_COLUMNS, year_report
+from pedalstat.plans.planning_jobs import STATION_RESTOCKING_PLAN_SQL
 from pedalstat.workspace import fresh_dir
-from pedalstat.sources.tables import read_usage_lines
-from pedalstat.streaming import delivery_stream, idle_bikes, trip_streams as ts
+from pedalstat.sources.tables import read_stations, read_usage_lines
+from pedalstat.streaming import delivery_stream, idle_bikes, restocking, trip_streams as ts
 from pedalstat.streaming.sources import parquet_stream
 from pedalstat.streaming.watermark import hourly_departures_with_watermark
 
@@ -47,6 +48,12 @@ WHERE coalesce(used_again, (SELECT max(unplug_hour) FROM t)) - idle_since >= INT
 """
 
 
+STREAM_STATION_RESTOCKING_SQL = f"""
+SELECT *, day >= DATE '1970-01-01' + (SELECT floor(epoch(max(unplug_hour)) / 86400)::INT FROM trip_usage) AS still_open
+FROM ({STATION_RESTOCKING_PLAN_SQL})
+"""
+
+
 def _trip_table(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/trip_usage.parquet"
 
@@ -157,6 +164,15 @@ def stream_idle_bikes(
     return idle_bikes.idle_bikes(spark, state_dir, hours)
 
 
+def stream_station_restocking(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Bikes and free docks that each station needs for each day, kept current from the trip stream."""
+    state_dir = _state(spark, state_dir, "stream-restocking")
+    restocking.follow_needs(spark, parquet_stream(spark, _trip_table(data_dir), max_files_per_trigger), state_dir)
+    return restocking.station_restocking(spark, state_dir, read_stations(spark, data_dir))
+
+
 def stream_hourly_departures_watermark(
     spark: SparkSession,
     data_dir: str,

@@ -223,8 +223,10 @@ def monthly_writer(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         path = f"{landed}/batch_id={batch_id}"
-        part_of(batch).write.mode("overwrite").partitionBy("period").parquet(path)
-        touched = [r[0] for r in batch.select("period").distinct().collect()]
+        part = part_of(batch)
+        part.write.mode("overwrite").partitionBy("period").parquet(path)
+        written = spark.read.schema(part.schema).parquet(path)
+        touched = [r[0] for r in written.select("period").distinct().collect()]
         if not touched:
             return
         parts = spark.read.parquet(landed).where(F.col("period").isin(touched)).drop("batch_id")

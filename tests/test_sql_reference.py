@@ -49,6 +49,7 @@ CASES = [
     (sj.month_over_month_summary, sj.MONTH_OVER_MONTH_SUMMARY_SQL),
     (sj.month_report, sj.MONTH_REPORT_SQL),
     (sj.year_report, sj.YEAR_REPORT_SQL),
+    (sj.clean_history_report, sj.CLEAN_HISTORY_REPORT_SQL),
     (sj.printed_month_report, sj.PRINTED_MONTH_REPORT_SQL),
     (sj.cohort_age_profile, sj.COHORT_AGE_PROFILE_SQL),
     (sj.ordered_preview, sj.ORDERED_PREVIEW_SQL),
@@ -64,6 +65,7 @@ CASES = [
     (stj.stream_station_counts, stj.STREAM_STATION_COUNTS_SQL),
     (stj.stream_top_origins, stj.STREAM_TOP_ORIGINS_SQL),
     (stj.stream_idle_bikes, stj.STREAM_IDLE_BIKES_SQL),
+    (stj.stream_station_restocking, stj.STREAM_STATION_RESTOCKING_SQL),
     (stj.stream_round_trip_summary, sj.ROUND_TRIP_SUMMARY_BY_PERIOD_SQL),
     (stj.stream_path_summary, sj.PATH_SUMMARY_BY_PERIOD_SQL),
     (stj.stream_age_profile, sj.AGE_PROFILE_BY_PERIOD_SQL),
