@@ -116,7 +116,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every draw of a document when sources are mixed more evenly than they come."""
     documents = table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return mix_sources(documents, most_repeats=MOST_REPEATS).select("doc_id", "source", "draw")
+    return mix_sources(documents, most_repeats=MOST_REPEATS, number="draw").select("doc_id", "source", "draw")
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

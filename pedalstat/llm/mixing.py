@@ -112,8 +112,11 @@ def mix_sources(
     most_repeats: float | None = None,
     budget: float | None = None,
     seed: int = 0,
+    number: str | None = None,
 ) -> DataFrame:
-    """``docs`` with each row as often as its source's weight asks for, and ``draw``, counted from 1.
+    """``docs`` with each row as often as its source's weight asks for.
+
+    ``number`` names a further column that counts the draws of a row from 1.
 
     ``budget`` is the number of words to draw; without it every document is drawn at
     least once. Within a source, whole documents are drawn until the next one in the
@@ -121,6 +124,8 @@ def mix_sources(
     without words is drawn once. Repeated rows share one place, so the last round takes
     all of them or none. Other columns pass through, whatever their names.
     """
+    if number in docs.columns:
+        raise ValueError(f"the documents have a column {number} already")
     row = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", text_id("text").alias("text_id"))
     placed = row.select("row", "source", _place(seed).alias("place"))
     counted = saved(
@@ -133,4 +138,5 @@ def mix_sources(
     joined = placed.join(plan, F.col("source").eqNullSafe(F.col("_source")))
     times = (F.col("rounds") + F.when(F.col("place") <= F.col("last"), 1).otherwise(0)).cast("int")
     draws = joined.where(times > 0).select("row", F.explode(F.sequence(F.lit(1), times)).alias("draw"))
-    return draws.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "draw"), "draw")
+    numbered = [F.col("draw").alias(number)] if number else []
+    return draws.select(*(F.col("row")[c].alias(c) for c in docs.columns), *numbered)
