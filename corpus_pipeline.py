@@ -35,7 +35,7 @@ def masked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats documents of small sources, so that no source outweighs the others as much as before."""
-    return mix_sources(docs, most_repeats=jobs.MOST_REPEATS).drop("draw")
+    return mix_sources(docs, most_repeats=jobs.MOST_REPEATS)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
