@@ -1,12 +1,12 @@
 """Ready-to-run analyses over a data folder: approximate dashboards, graph
 studies of the trip flow, the duration model, demand clusters, multi-leg
-loops and the resumable year report."""
+loops, station sequences and the resumable year report."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalstat.operators import approx, communities, graph, loops, model
+from pedalstat.operators import approx, communities, graph, loops, model, sequences
 from pedalstat.plans import history
 from pedalstat.workspace import fresh_dir
 from pedalstat.sources.tables import read_trip_usage
@@ -60,6 +60,28 @@ def multi_leg_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     return loops.multi_leg_loops(read_trip_usage(spark, data_dir))
 
 
+FREQUENT_STATION_SEQUENCES_SQL = """
+WITH hires AS (
+  SELECT DISTINCT user_day_code AS u, floor(epoch(unplug_hour) / 86400) AS d, floor(epoch(unplug_hour) / 3600) AS h, origin_station AS s
+  FROM trip_usage WHERE user_day_code IS NOT NULL AND unplug_hour IS NOT NULL AND origin_station IS NOT NULL),
+days AS (SELECT count(DISTINCT (u, d)) AS n FROM hires),
+found AS (
+  SELECT [a.s, b.s] AS stations, count(DISTINCT (a.u, a.d)) AS n_user_days
+  FROM hires a JOIN hires b ON a.u = b.u AND a.d = b.d AND a.h < b.h GROUP BY a.s, b.s
+  UNION ALL
+  SELECT [a.s, b.s, c.s], count(DISTINCT (a.u, a.d))
+  FROM hires a JOIN hires b ON a.u = b.u AND a.d = b.d AND a.h < b.h JOIN hires c ON b.u = c.u AND b.d = c.d AND b.h < c.h
+  GROUP BY a.s, b.s, c.s)
+SELECT stations, n_user_days::BIGINT AS n_user_days, n_user_days / n::DOUBLE AS share
+FROM found, days WHERE n_user_days >= ceil(0.001::DOUBLE * n)
+"""
+
+
+def frequent_station_sequences(spark: SparkSession, data_dir: str, least_share: float = 0.001, longest: int = 3) -> DataFrame:
+    """Stations at which many users took bikes one after the other within a day."""
+    return sequences.frequent_station_sequences(read_trip_usage(spark, data_dir), least_share, longest)
+
+
 def travel_time_model(spark: SparkSession, data_dir: str, last_training_period: int = 202406) -> DataFrame:
     """Predicted minutes per test feature combination, trained on earlier months."""
     return model.travel_time_model(read_trip_usage(spark, data_dir), last_training_period)

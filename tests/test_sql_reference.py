@@ -56,6 +56,7 @@ CASES = [
     (sj.distinct_trips, sj.DISTINCT_TRIPS_SQL),
     (sj.late_rows, sj.LATE_ROWS_SQL),
     (sj.trip_quality_by_period, sj.TRIP_QUALITY_BY_PERIOD_SQL),
+    (aj.frequent_station_sequences, aj.FREQUENT_STATION_SEQUENCES_SQL),
     (pj.station_restocking_plan, pj.STATION_RESTOCKING_PLAN_SQL),
     (pj.bike_service_history, pj.BIKE_SERVICE_HISTORY_SQL),
     (pj.trips_with_station_details, pj.TRIPS_WITH_STATION_DETAILS_SQL),
