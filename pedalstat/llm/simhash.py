@@ -67,7 +67,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
         raise ValueError("max_bits must be even: half of it is the radius of the ball around each fingerprint")
     # Fingerprints are few bytes, but each becomes dozens of rows: deal them to as many tasks as a shuffle has.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = prints.repartition(tasks, "fingerprint").select("fingerprint", F.explode(ball(F.col("fingerprint"), max_bits // 2)).alias("value"))
+    met = prints.repartition(tasks).select("fingerprint", F.explode(ball(F.col("fingerprint"), max_bits // 2)).alias("value"))
     before = F.lag("fingerprint").over(Window.partitionBy("value").orderBy("fingerprint"))
     return (
         met.select(before.alias("a"), F.col("fingerprint").alias("b"))
