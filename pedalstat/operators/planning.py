@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -141,12 +142,12 @@ def _distance_km(a: Column, b: Column) -> Column:
     return F.when(known, 2 * EARTH_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0)))))
 
 
-def trips_with_station_details(trips: DataFrame, stations: DataFrame) -> DataFrame:
+def trips_with_station_details(trips: DataFrame, stations: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Every trip with name, district and state of its stations when it started, and their distance.
 
     A station's versions, a handful, are gathered into one row, so a join
     neither repeats nor loses a trip; the version in force is the latest that
-    began by the trip's start hour.
+    began by the trip's start hour. ``also`` names further columns of ``trips`` to keep.
     """
     fields = ["valid_from", "name", "district", "active", "latitude", "longitude"]
     versions = stations.where("station_id IS NOT NULL").groupBy("station_id")
@@ -160,7 +161,7 @@ def trips_with_station_details(trips: DataFrame, stations: DataFrame) -> DataFra
         begun = F.filter(f"{side}_versions", lambda v: v["valid_from"] <= F.col("unplug_hour"))
         return F.get(begun, F.size(begun) - 1).alias(side)
 
-    kept = ["period", "user_day_code", "bike_id", "origin_station", "dest_station", "travel_time", "unplug_hour"]
+    kept = ["period", "user_day_code", "bike_id", "origin_station", "dest_station", "travel_time", "unplug_hour", *also]
     rows = joined(joined(trips.select(*kept), "origin"), "dest").select(*kept, in_force("origin"), in_force("dest"))
     details = [F.col(side)[f].alias(f"{side}_{f}") for side in ("origin", "dest") for f in ("name", "district", "active")]
     return rows.select(*kept, *details, _distance_km(F.col("origin"), F.col("dest")).alias("distance_km"))

@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalstat.operators import planning, rebalancing, relocations, shifts
-from pedalstat.sources.tables import read_stations, read_trip_usage
+from pedalstat.operators import outages, planning, rebalancing, relocations, shifts
+from pedalstat.sources.tables import read_stations, read_trip_usage, read_unplug_events
 
 STATION_RESTOCKING_PLAN_SQL = """
 WITH moves AS (
@@ -93,3 +93,23 @@ def station_demand_shifts(
 ) -> DataFrame:
     """Weeks in which a station's use moved to a new lasting level."""
     return shifts.station_demand_shifts(read_trip_usage(spark, data_dir), first, last)
+
+
+STATION_OUTAGES_SQL = """
+WITH told AS (SELECT DISTINCT *, date_trunc('minute', received_at) AS minute FROM unplug_events WHERE station IS NOT NULL),
+heard AS (SELECT station, minute, lag(minute) OVER w AS before FROM (SELECT DISTINCT station, minute FROM told) WINDOW w AS (PARTITION BY station ORDER BY minute)),
+silences AS (SELECT station, before AS silent_from, minute AS silent_to,
+                    lead(minute) OVER (PARTITION BY station ORDER BY minute) AS next_silence_ends
+             FROM heard WHERE before IS NULL OR minute > before + INTERVAL 10 MINUTES),
+held AS (SELECT DISTINCT s.station, silent_from, silent_to, unplugged_at, dock, bike_id
+         FROM silences s JOIN told t ON t.station = s.station AND t.minute >= silent_to
+          AND (next_silence_ends IS NULL OR t.minute < next_silence_ends)
+         WHERE received_at - unplugged_at > INTERVAL 10 MINUTES AND unplugged_at < silent_to
+           AND (silent_from IS NULL OR unplugged_at > silent_from))
+SELECT station, silent_from, silent_to, count(*)::BIGINT AS n_held FROM held GROUP BY ALL HAVING count(*) >= 3
+"""
+
+
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times in which each station was cut off from the live feed, with the departures that it reported afterwards."""
+    return outages.station_outages(read_unplug_events(spark, data_dir))

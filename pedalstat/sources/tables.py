@@ -1,7 +1,7 @@
-"""Parquet readers for the four tables of a data folder.
+"""Parquet readers for the tables of a data folder.
 
-A data folder holds ``trip_usage``, ``usage_lines``, ``usage_files`` and
-``stations``, one Parquet dataset each. Readers return lazy DataFrames; column
+A data folder holds ``trip_usage``, ``usage_lines``, ``usage_files``,
+``stations`` and ``unplug_events``, one Parquet dataset each. Readers return lazy DataFrames; column
 pruning and filters reach the Parquet scan through Catalyst.
 """
 
@@ -36,6 +36,11 @@ def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stations")
 
 
+def read_unplug_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages of the docks' live feed: one row per message, in order of arrival."""
+    return read_table(spark, data_dir, "unplug_events")
+
+
 def latest_period(trips: DataFrame) -> Column:
     """Scalar subquery giving the latest period of a trip table."""
     return trips.agg(F.max("period")).scalar()

@@ -15,7 +15,7 @@ from pedalstat.plans.reports import REPORT_COLUMNS, year_report
 from pedalstat.plans.planning_jobs import STATION_RESTOCKING_PLAN_SQL
 from pedalstat.workspace import fresh_dir
 from pedalstat.sources.tables import read_stations, read_usage_lines
-from pedalstat.streaming import delivery_stream, idle_bikes, restocking, trip_streams as ts
+from pedalstat.streaming import delivery_stream, dock_feed, idle_bikes, restocking, station_changes, trip_streams as ts
 from pedalstat.streaming.sources import parquet_stream
 from pedalstat.streaming.watermark import hourly_departures_with_watermark
 
@@ -53,6 +53,17 @@ SELECT *, day >= DATE '1970-01-01' + (SELECT floor(epoch(max(unplug_hour)) / 864
 FROM ({STATION_RESTOCKING_PLAN_SQL})
 """
 
+STREAM_DOCK_DEPARTURES_SQL = """
+WITH d AS (SELECT station, unplugged_at, min(received_at) AS received_at FROM unplug_events
+           WHERE station IS NOT NULL AND unplugged_at IS NOT NULL GROUP BY station, dock, bike_id, unplugged_at),
+h AS (SELECT station, date_trunc('hour', unplugged_at) AS hour, received_at,
+             max(received_at) OVER (PARTITION BY station) AS latest FROM d)
+SELECT station, hour, count(*)::BIGINT AS n_departures,
+       count(*) FILTER (received_at >= hour + INTERVAL 70 MINUTES)::BIGINT AS n_late,
+       any_value(latest) >= hour + INTERVAL 1 HOUR AS confirmed
+FROM h GROUP BY station, hour
+"""
+
 
 def _trip_table(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/trip_usage.parquet"
@@ -173,6 +184,26 @@ def stream_station_restocking(
     return restocking.station_restocking(spark, state_dir, read_stations(spark, data_dir))
 
 
+def stream_trips_with_station_versions(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Every trip with its stations as they were when it started, corrected as changes to the station list arrive."""
+    state_dir = _state(spark, state_dir, "stream-station-versions")
+    station_changes.follow_stations(spark, parquet_stream(spark, f"{data_dir.rstrip('/')}/stations.parquet"), state_dir)
+    station_changes.follow_trips(spark, parquet_stream(spark, _trip_table(data_dir), max_files_per_trigger), state_dir)
+    return station_changes.detailed_trips(spark, state_dir)
+
+
+def stream_dock_departures(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Hourly departures of each station from the docks' live feed, with what came late and what may still grow."""
+    state_dir = _state(spark, state_dir, "stream-docks")
+    messages = parquet_stream(spark, f"{data_dir.rstrip('/')}/unplug_events.parquet", max_files_per_trigger)
+    dock_feed.follow_docks(spark, messages, state_dir)
+    return dock_feed.dock_departures(spark, state_dir)
+
+
 def stream_hourly_departures_watermark(
     spark: SparkSession,
     data_dir: str,

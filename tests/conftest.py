@@ -48,7 +48,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB connection with one view per table of a data folder, UTC session."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ["trip_usage", "usage_lines", "usage_files", "stations"]:
+    for t in ["trip_usage", "usage_lines", "usage_files", "stations", "unplug_events"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
     return con
 

@@ -60,6 +60,7 @@ CASES = [
     (pj.station_restocking_plan, pj.STATION_RESTOCKING_PLAN_SQL),
     (pj.bike_service_history, pj.BIKE_SERVICE_HISTORY_SQL),
     (pj.trips_with_station_details, pj.TRIPS_WITH_STATION_DETAILS_SQL),
+    (pj.station_outages, pj.STATION_OUTAGES_SQL),
     (dj.effective_delivery_files, dj.EFFECTIVE_DELIVERY_FILES_SQL),
     (dj.file_completeness_check, dj.FILE_COMPLETENESS_CHECK_SQL),
     (dj.revision_diff, dj.REVISION_DIFF_SQL),
@@ -67,6 +68,8 @@ CASES = [
     (stj.stream_top_origins, stj.STREAM_TOP_ORIGINS_SQL),
     (stj.stream_idle_bikes, stj.STREAM_IDLE_BIKES_SQL),
     (stj.stream_station_restocking, stj.STREAM_STATION_RESTOCKING_SQL),
+    (stj.stream_trips_with_station_versions, pj.TRIPS_WITH_STATION_DETAILS_SQL),
+    (stj.stream_dock_departures, stj.STREAM_DOCK_DEPARTURES_SQL),
     (stj.stream_round_trip_summary, sj.ROUND_TRIP_SUMMARY_BY_PERIOD_SQL),
     (stj.stream_path_summary, sj.PATH_SUMMARY_BY_PERIOD_SQL),
     (stj.stream_age_profile, sj.AGE_PROFILE_BY_PERIOD_SQL),
