@@ -46,6 +46,7 @@ _JOINT = re.compile(r"\)? (?:- )?\(?")
 #: Longest number in groups, an account number of 34 characters in fours; longer runs are tables of numbers.
 _LONGEST = 42
 _EDGE = "\"'`.,;:!?()[]{}<>*"
+#: Characters beside a place that are read for words; a list of addresses without a space would else be read anew for each.
 _CONTEXT = 80
 
 SPAN = "struct<kind:string,start:int,end:int>"
@@ -206,7 +207,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     single = scanned.select("text_id", F.explode("instances").alias("instance"))
     unseen = single.where("instance.kind IS NULL").select("text_id", "instance.value", "instance.start", "instance.end").distinct()
     spans = unseen.join(discovered(single), "value").groupBy("text_id")
-    learned = spans.agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("learned"))
+    # Saved, so that Spark can split the rows of a very common text in the join below; it can't beside a grouping.
+    learned = saved(spans.agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("learned")), "learned")
     ordered = F.transform("learned", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     none = F.array().cast(f"array<{SPAN}>")
     joined = scanned.join(learned, "text_id", "left")
@@ -231,7 +233,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     Texts without a find stay as they are; a column ``n_chars`` is kept in step.
     """
     found = find_personal_data(docs).select("text_id", F.concat("plain", "learned").alias("spans"))
-    found = found.where(F.size("spans") > 0).groupBy("text_id").agg(F.any_value("spans").alias("spans"))
+    found = saved(found.where(F.size("spans") > 0).groupBy("text_id").agg(F.any_value("spans").alias("spans")), "masks")
     joined = docs.select(F.struct(*docs.columns).alias("row"), text_id("text").alias("text_id")).join(found, "text_id", "left")
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(F.col("masked"))
     mask = F.arrow_udf(_mask, "string")
