@@ -37,7 +37,7 @@ def station_outages(events: DataFrame, pause: int = PAUSE, least_held: int = LEA
     first = F.last(F.when(F.col("starts"), F.struct(F.col("before").alias("silent_from"), F.col("minute").alias("silent_to"))), ignorenulls=True)
     runs = starts.select("station", "minute", first.over(order).alias("run"))
     late = F.unix_seconds("received_at") - F.unix_seconds("unplugged_at") > pause * 60
-    held = told.where(late).select("station", "minute", "unplugged_at", "dock", "bike_id").distinct()
+    held = told.where(late).select("station", "minute", "unplugged_at", "dock", "bike_id")
     kept = held.join(runs, ["station", "minute"]).where(
         (F.col("unplugged_at") < F.col("run.silent_to")) & F.coalesce(F.col("unplugged_at") > F.col("run.silent_from"), F.lit(True))
     )
