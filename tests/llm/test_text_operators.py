@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from pedalstat.llm import jobs, mixing, personal_data, quality, simhash
-from pedalstat.llm.licenses import scan_licenses
+from pedalstat.llm.licenses import PASSAGES, scan_licenses
 from pedalstat.llm.pieces import PieceEncoder, coded_column, decoded_column
 from pedalstat.llm.url_filter import UrlRule, judge_pages
 from tests.llm.odd_rows import documents, odd_texts
@@ -210,6 +210,13 @@ def test_licenses(spark):
     assert scan_licenses(documents(spark, rows).where("false")).count() == 0
 
 
+def test_each_passage_alone_tells_its_licence(spark):
+    passages = [(label, text) for label, texts in PASSAGES.items() for text in texts]
+    rows = [(i, f"Some words before it. {text} and some after it.") for i, (_, text) in enumerate(passages)]
+    found = by_id(scan_licenses(documents(spark, rows)))
+    assert {i: found[i].labels for i in found} == {i: label for i, (label, _) in enumerate(passages)}
+
+
 def test_pages(spark):
     canonical = '<link rel="canonical" href="{}">'
     rows = [
