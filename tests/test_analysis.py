@@ -265,6 +265,20 @@ def test_a_huge_user_day_spans_slices_with_the_same_loops(spark):
     assert sorted((r[0], r[1], r[2], r[4], r[5]) for r in many) == sorted(expected)
 
 
+def test_ordinary_user_days_are_shuffled_once_beside_a_huge_one(spark):
+    from datetime import datetime, timedelta, timezone
+
+    start = datetime(2024, 5, 2, tzinfo=timezone.utc)
+    leg = lambda user, a, b, hour: (202405, user, "b", a, b, 60, 1, 1, start + timedelta(hours=hour), 1, 1, None)
+    # Made-up users: most go out and back or end elsewhere, one rides all day.
+    rows = [leg(f"u{j}", *t) for j in range(3000) for t in ((1, 2, 7), (2, 1 + j % 2, 9))]
+    ordinary = loops.multi_leg_loops(spark.createDataFrame(rows, TRIP_SCHEMA))
+    assert ordinary._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    rows += [leg("staff", 1 + i % 3, 1 + (i + 1) % 3, i // 60) for i in range(600)]
+    got = loops.multi_leg_loops(spark.createDataFrame(rows, TRIP_SCHEMA), slices=8).collect()
+    assert sorted((r[0], r[1], r[2], r[4], r[5]) for r in got) == sorted(_loops_by_hand(rows))
+
+
 def test_a_long_chain_of_stations_is_one_component(spark):
     from pedalstat.operators import graph
 
