@@ -85,9 +85,11 @@ def cohort_station_counts(
     shuffle, so the shuffle carries at most one row per task and key.
     ``durations`` adds ``n_timed``, the trips with a known duration, and
     ``seconds``, their sum, from which the mean of any set of stations follows.
+    User codes are only compared, so their 128-bit digests are shuffled in their place.
     """
     needs_flags = any(c in ("round_trip", "path") for c in cohorts)
-    flagged = flag_cohorts(trips, by) if needs_flags else trips
+    user = F.unhex(F.md5("user_day_code"))
+    flagged = flag_cohorts(trips.withColumn("user_day_code", user), by) if needs_flags else trips
     entries = flagged.select(*by, F.inline(_cohort_entries(cohorts)))
     timed = [F.count("travel_time").alias("n_timed"), F.sum("travel_time").alias("seconds")] if durations else []
     return entries.groupBy(*by, "cohort", "age_range", "station").agg(F.count(F.lit(1)).alias("n_trips"), *timed)

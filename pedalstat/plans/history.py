@@ -71,14 +71,22 @@ def clean_history(trips: DataFrame, history_dir: str, quarantine_dir: str) -> Da
     """Write the usable trips, repaired and without repeats, as a new history; returns it.
 
     Rejected rows go to ``quarantine_dir`` with their ``reason``, as often as they occur.
-    Both folders must be new; ``trips`` stays as it is. Rows are dealt by month before
-    writing, large months to several tasks, so that a month has few files.
+    Both folders must be new; ``trips`` stays as it is.
     """
     repaired = repaired_trips(trips)
     repaired.where("reason IS NOT NULL").write.mode("errorifexists").parquet(quarantine_dir)
-    clean = distinct_trips(repaired.where("reason IS NULL").select(*TRIP_COLUMNS))
-    write_history(clean.hint("rebalance", "period"), history_dir)
-    return trips.sparkSession.read.schema(clean.schema).parquet(history_dir).select(*TRIP_COLUMNS)
+    usable = repaired.where("reason IS NULL").select(*TRIP_COLUMNS)
+    write_history(distinct_trips(dealt_by_month(usable)), history_dir)
+    return trips.sparkSession.read.schema(usable.schema).parquet(history_dir).select(*TRIP_COLUMNS)
+
+
+def dealt_by_month(trips: DataFrame) -> DataFrame:
+    """``trips`` with a ``row_hash``, dealt by month and hash: large months to several tasks.
+
+    Equal rows meet in one task and a task has few months, so repeats can be dropped
+    and a month written to few files without another shuffle.
+    """
+    return trips.withColumn("row_hash", F.xxhash64(*TRIP_COLUMNS)).repartitionByRange("period", "row_hash")
 
 
 def clean_history_report(trips: DataFrame, history_dir: str, quarantine_dir: str, k: int = 5) -> DataFrame:

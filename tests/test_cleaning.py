@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pedalstat.operators.quality import distinct_trips
 from pedalstat.plans import history
 from tests.conftest import assert_same_rows
 from tests.fixtures import GOLDEN, TRIP_SCHEMA, golden, trip_rows, trips
@@ -37,3 +38,10 @@ def test_a_history_without_usable_trips(spark, work_dir):
     given = trips(spark, [("u", "b", None, 1, 5, 0, 1)])
     report = history.clean_history_report(given, f"{work_dir}/clean", f"{work_dir}/rejected")
     assert report.count() > 0 and report.where("clean_value IS NOT NULL").isEmpty()
+
+
+def test_repeats_are_dropped_where_months_are_dealt(spark):
+    given = golden(spark).union(trips(spark, GOLDEN)).union(trips(spark, GOLDEN, 201902))
+    kept = distinct_trips(history.dealt_by_month(given))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert_same_rows(kept.drop("row_hash").collect(), given.distinct().collect())
