clean_history_report: read the trips three times a report, not four

Symptom: clean_history_report read its trips four times for each of its two reports, and the two path joins shuffled every trip twice.
Evidence: on 2.4 million trips 26,511,060 rows were read and 724 MB shuffled. The path joins and the unfolding behind them took most of the CPU time, though only a quarter of the trips belong to path users.
Fix: one pass counts all cohorts but the paths and keeps the riders of round trips. Path users and the number of users are found in that table, and the path joins now drop the trips of other users at the first join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1307 -> 1029 s, shuffle 6.40 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 10.14 -> 8.48 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6179 -> 4301 s, shuffle 38.56 -> 29.68 GB, spill 0.00 -> 0.00 GB, read 60.77 -> 50.77 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1075 -> 922 s, shuffle 6.19 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 10.14 -> 8.39 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -50,7 +50,7 @@ def path_user_bike_lists(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return lists.where(all_same("bike_ids"))
 
 
-def flag_cohorts(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def flag_cohorts(trips: DataFrame, by: Sequence[str] = (), rides: DataFrame | None = None) -> DataFrame:
     """Add ``is_round_trip`` and ``is_path`` to every trip row.
 
     The user and bike tests are two left joins against the path users of the
@@ -60,8 +60,10 @@ def flag_cohorts(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     salting (``pedalstat.operators.skew``); the hot keys of both joins are
     found in one sketch pass over the trips. Spark still decides at run time
     whether a build side is small enough to broadcast.
+    ``rides`` is a smaller table with the round trips of ``trips``, each user
+    and bike at least once; where given, path users are found there.
     """
-    users = path_users(trips, by)
+    users = path_users(trips if rides is None else rides, by)
     user_keys = users.select(
         *[F.col(b).alias(f"_pu_{b}") for b in by],
         F.col("user_day_code").alias("_pu_user"),
@@ -77,7 +79,8 @@ def flag_cohorts(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     hot = hot_key_hashes(trips, [[lc for lc, _ in user_pairs], [lc for lc, _ in bike_pairs]])
     joined = split_join(trips, user_keys, user_pairs, "left", hot, key_set=0)
     joined = split_join(joined, bike_keys, bike_pairs, "left", hot, key_set=1)
-    is_path = F.coalesce(F.col("_user_ok") & F.col("_bike_ok"), F.lit(False))
+    # Neither test is ever null, so where only path trips are kept, both joins drop the others.
+    is_path = F.col("_user_ok").isNotNull() & F.col("_bike_ok").isNotNull()
     return joined.select(
         *trips.columns,
         same_station().alias("is_round_trip"),

@@ -17,6 +17,7 @@ from pedalstat.functions.columns import in_age_bands, mean_minutes, same_station
 from pedalstat.operators.paths import flag_cohorts
 
 COHORTS = ["origin", "destination", "round_trip", "path", "age"]
+RIDER = ["user_day_code", "bike_id"]
 
 
 def departures(trips: DataFrame) -> DataFrame:
@@ -48,27 +49,31 @@ def station_trip_counts(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.withColumn("net_flow", F.col("n_arrivals") - F.col("n_departures"))
 
 
-def _cohort_entries(cohorts: Sequence[str]) -> Column:
-    """Array of (cohort, age_range, station, travel_time) entries a flagged trip contributes."""
+def _cohort_entries(cohorts: Sequence[str], riders: bool = False) -> Column:
+    """Array of (keep, cohort, age_range, station, travel_time) entries, one for each cohort a trip may belong to.
+
+    ``keep`` tells whether it does. ``riders`` adds the user and bike of round trips.
+    """
     null_age = F.lit(None).cast("bigint")
     entries = {
         "origin": (F.lit(True), null_age, F.col("origin_station")),
         "destination": (F.lit(True), null_age, F.col("dest_station")),
-        "round_trip": (F.col("is_round_trip"), null_age, F.col("dest_station")),
+        "round_trip": (same_station(), null_age, F.col("dest_station")),
         "path": (F.col("is_path"), null_age, F.col("dest_station")),
-        "age": (in_age_bands(), F.col("age_range"), F.col("dest_station")),
+        "age": (F.coalesce(in_age_bands(), F.lit(False)), F.col("age_range"), F.col("dest_station")),
     }
     structs = [
         F.struct(
-            F.coalesce(entries[c][0], F.lit(False)).alias("keep"),
+            entries[c][0].alias("keep"),
             F.lit(c).alias("cohort"),
             entries[c][1].alias("age_range"),
             entries[c][2].alias("station"),
             F.col("travel_time").alias("travel_time"),
+            *[F.when(F.lit(c == "round_trip"), F.col(r)).alias(r) for r in RIDER if riders],
         )
         for c in cohorts
     ]
-    return F.filter(F.array(*structs), lambda e: e["keep"])
+    return F.array(*structs)
 
 
 def cohort_station_counts(
@@ -76,6 +81,8 @@ def cohort_station_counts(
     by: Sequence[str] = (),
     cohorts: Sequence[str] = tuple(COHORTS),
     durations: bool = False,
+    riders: bool = False,
+    rides: DataFrame | None = None,
 ) -> DataFrame:
     """Trips per station for each study cohort in one pass and one shuffle.
 
@@ -85,14 +92,20 @@ def cohort_station_counts(
     shuffle, so the shuffle carries at most one row per task and key.
     ``durations`` adds ``n_timed``, the trips with a known duration, and
     ``seconds``, their sum, from which the mean of any set of stations follows.
+    ``riders`` counts round trips for each user and bike as well; both are null in
+    the other cohorts. Only paths depend on other trips and need joins; ``rides``
+    is passed on to ``flag_cohorts``.
     User codes are only compared, so their 128-bit digests are shuffled in their place.
     """
-    needs_flags = any(c in ("round_trip", "path") for c in cohorts)
-    user = F.unhex(F.md5("user_day_code"))
-    flagged = flag_cohorts(trips.withColumn("user_day_code", user), by) if needs_flags else trips
-    entries = flagged.select(*by, F.inline(_cohort_entries(cohorts)))
+    trips = trips.withColumn("user_day_code", F.unhex(F.md5("user_day_code")))
+    if "path" in cohorts:
+        trips = flag_cohorts(trips, by, rides)
+    if list(cohorts) == ["path"]:
+        trips = trips.where("is_path")  # Spark moves this below the joins, but not if it follows the unfolding
+    entries = trips.select(*by, F.inline(_cohort_entries(cohorts, riders))).where("keep")
     timed = [F.count("travel_time").alias("n_timed"), F.sum("travel_time").alias("seconds")] if durations else []
-    return entries.groupBy(*by, "cohort", "age_range", "station").agg(F.count(F.lit(1)).alias("n_trips"), *timed)
+    keys = ["cohort", "age_range", "station", *(RIDER if riders else [])]
+    return entries.groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("n_trips"), *timed)
 
 
 def rank_stations(counts: DataFrame, keys: Sequence[str], k: int | None = 5) -> DataFrame:

@@ -25,7 +25,7 @@ from pedalstat.functions.columns import (
 from pedalstat.operators.ages import age_band_trips, band_aggregates, band_rows
 from pedalstat.operators.paths import flag_cohorts, path_trips, path_user_bike_lists
 from pedalstat.operators.round_trips import round_trip_bikes_by_user, round_trip_summary, round_trips
-from pedalstat.operators.stations import arrivals, cohort_station_counts, departures, rank_cohorts
+from pedalstat.operators.stations import COHORTS, arrivals, cohort_station_counts, departures, rank_cohorts
 from pedalstat.workspace import saved
 
 #: Rows that a preview of one month's studies shows of each result.
@@ -54,7 +54,10 @@ def _stat(section: str, metric: str, value: Column, age_range: int | None = None
 
 
 def study_statistics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Report rows of the trip counts and mean durations, from station counts with durations."""
+    """Report rows of the trip counts and mean durations, from station counts with durations.
+
+    The cohort 'round_trip_users' has the number of users as its count.
+    """
 
     def figures(section: str, cohort: str, code: int | None = None) -> list[Column]:
         hit = (F.col("cohort") == cohort) & F.col("age_range").eqNullSafe(F.lit(code))
@@ -65,7 +68,9 @@ def study_statistics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             _stat(section, "mean_minutes", F.coalesce(minutes, F.lit(0.0)), code),
         ]
 
-    rows = figures("round_trip", "round_trip") + figures("path", "path")
+    users = F.sum(F.when(F.col("cohort") == "round_trip_users", F.col("n_trips")))
+    rows = [_stat("round_trip", "n_users", F.coalesce(users, F.lit(0)))]
+    rows += figures("round_trip", "round_trip") + figures("path", "path")
     for code in AGE_CODES:
         rows += figures("age", "age", code)
     return counts.groupBy(*by).agg(F.array(*rows).alias("rows")).select(*by, F.inline("rows"))
@@ -78,11 +83,23 @@ def month_report(trips: DataFrame, k: int = 5, by: Sequence[str] = ()) -> DataFr
     (zeros for empty cohorts); with ``by=("period",)`` every month is reported
     on its own rows only.
 
-    The cohorts' station counts are written once, a few rows for each station
-    and month; all figures but the number of users are sums over them.
+    One pass counts every cohort but the paths, round trips for each user and
+    bike. Round-trip and path users are then found in these counts, and another
+    pass counts the path trips. All figures are sums over the station counts,
+    which are written once, a few rows for each station and month.
     """
-    counts = saved(cohort_station_counts(trips, by, durations=True), "station_counts")
-    users = round_trip_summary(trips, by).select(*by, F.inline(F.array(_stat("round_trip", "n_users", F.col("n_users")))))
+    known = saved(cohort_station_counts(trips, by, [c for c in COHORTS if c != "path"], durations=True, riders=True), "known_cohorts")
+    station = F.col("station")
+    rides = known.where("cohort = 'round_trip'").withColumns(
+        {"origin_station": station, "dest_station": station, "travel_time": F.col("seconds")}
+    )
+    paths = cohort_station_counts(trips, by, ["path"], durations=True, rides=rides)
+    sums = [F.sum(c).alias(c) for c in ("n_trips", "n_timed", "seconds")]
+    stations = known.groupBy(*by, "cohort", "age_range", "station").agg(*sums)
+    counts = saved(stations.unionByName(paths), "station_counts")
+    users = round_trip_summary(rides, by).select(
+        *by, F.lit("round_trip_users").alias("cohort"), F.col("n_users").alias("n_trips")
+    )
     rankings = rank_cohorts(counts, k, by).select(
         *by,
         F.col("cohort").alias("section"),
@@ -92,7 +109,7 @@ def month_report(trips: DataFrame, k: int = 5, by: Sequence[str] = ()) -> DataFr
         "station",
         F.col("n_trips").cast("double").alias("value"),
     )
-    return study_statistics(counts, by).unionByName(users).unionByName(rankings)
+    return study_statistics(counts.unionByName(users, allowMissingColumns=True), by).unionByName(rankings)
 
 
 def year_report(trips: DataFrame, k: int = 5) -> DataFrame:

@@ -7,10 +7,14 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from pedalstat.plans import analysis_jobs as aj
 from pedalstat.plans import delivery_jobs as dj
+from pedalstat.plans import reports
 from pedalstat.plans import study_jobs as sj
+from pedalstat.operators.stations import cohort_station_counts
+from tests.fixtures import golden, trips
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
 CROSS_NODES = ["BroadcastNestedLoopJoin", "CartesianProduct"]
@@ -64,3 +68,32 @@ def test_studies_stay_in_the_jvm_without_cross_products(spark, data_root, job):
 def test_aggregations_combine_map_side(spark, data_root):
     plan = plan_text(sj.station_rankings_by_period(spark, f"{data_root}/sf0.001"))
     assert "partial_count" in plan
+
+
+def test_trips_of_other_users_leave_at_the_first_path_join(spark):
+    counts = cohort_station_counts(golden(spark), ["period"], ["path"])
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 2
+
+
+def test_a_report_reads_its_trips_three_times(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(period):
+        read.add(1)
+        return True
+
+    given = golden(spark)
+    reports.year_report(given.where(counted.asNondeterministic()("period"))).collect()
+    assert read.value == 3 * given.count()
+
+
+def test_months_without_round_trips_have_no_users(spark):
+    # Made-up trips: a month of round trips without a user code or bike, and a month without round trips.
+    rides = [(None, None, 1, 1, 60, 0, 1), (None, "b1", None, None, 60, 0, 1), ("u1", None, 2, 2, None, 0, 1), ("u1", None, 2, 3, 60, 9, 1)]
+    given = trips(spark, rides).union(trips(spark, rides[3:], 201902))
+    figures = {(r.period, r.section, r.metric): r.value for r in reports.year_report(given).where("rank IS NULL AND age_range IS NULL").collect()}
+    assert (figures[201901, "round_trip", "n_users"], figures[201902, "round_trip", "n_users"]) == (2, 0)
+    assert (figures[201901, "round_trip", "n_trips"], figures[201902, "round_trip", "n_trips"]) == (3, 0)
+    assert (figures[201901, "path", "n_trips"], figures[201902, "path", "n_trips"]) == (2, 0)
