@@ -97,7 +97,9 @@ def cohort_station_counts(
     is passed on to ``flag_cohorts``.
     User codes are only compared, so their 128-bit digests are shuffled in their place.
     """
-    trips = trips.withColumn("user_day_code", F.unhex(F.md5("user_day_code")))
+    # The path joins salt rows by all their columns, which would keep unused ones in the shuffle.
+    used = dict.fromkeys([*by, *RIDER, "origin_station", "dest_station", "travel_time", "age_range"])
+    trips = trips.select(*used).withColumn("user_day_code", F.unhex(F.md5("user_day_code")))
     if "path" in cohorts:
         trips = flag_cohorts(trips, by, rides)
     if list(cohorts) == ["path"]:

@@ -76,6 +76,13 @@ def test_trips_of_other_users_leave_at_the_first_path_join(spark):
     assert plan.count("Join Inner") == 2
 
 
+def test_station_counts_read_only_the_columns_they_use(spark, work_dir):
+    golden(spark).write.parquet(f"{work_dir}/trips")
+    plan = plan_text(cohort_station_counts(spark.read.parquet(f"{work_dir}/trips"), ["period"]))
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert schemas and not any(c in line for line in schemas for c in ("zip_code", "unplug_hour", "origin_dock", "user_type"))
+
+
 def test_a_report_reads_its_trips_three_times(spark):
     read = spark.sparkContext.accumulator(0)
 
